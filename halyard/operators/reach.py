@@ -21,22 +21,29 @@ def reachability(edges: DataFrame, max_depth: int = 8, source: str = "source_key
     """``(origin, node, hops)`` for every node reachable from an edge source within ``max_depth``.
 
     ``hops`` is the length of the shortest directed path.  A node reaching
-    itself through a cycle is kept with the cycle's length.
+    itself through a cycle is kept with the cycle's length.  Only each
+    round's new pairs are written; the result is the union of the rounds.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     step = (edges.select(F.col(source).alias("node"), F.col(target).alias("next"))
-            .filter(F.col("node").isNotNull() & F.col("next").isNotNull()).distinct())
+            .filter(F.col("node").isNotNull() & F.col("next").isNotNull()).distinct().checkpoint())
     frontier = step.select(F.col("node").alias("origin"), F.col("next").alias("node"),
                            F.lit(1).alias("hops")).checkpoint()
-    reached = frontier
+    rounds = [frontier]
     for depth in range(2, max_depth + 1):
+        seen = rounds[0].select("origin", "node")
+        for r in rounds[1:]:
+            seen = seen.unionByName(r.select("origin", "node"))
         expanded = (frontier.join(step, "node", "inner")
                     .select("origin", F.col("next").alias("node")).distinct())
-        fresh = (expanded.join(reached.select("origin", "node"), ["origin", "node"], "left_anti")
+        fresh = (expanded.join(seen, ["origin", "node"], "left_anti")
                  .withColumn("hops", F.lit(depth)).checkpoint())
         if fresh.isEmpty():
             break
-        reached = reached.unionByName(fresh).checkpoint()
+        rounds.append(fresh)
         frontier = fresh
+    reached = rounds[0]
+    for r in rounds[1:]:
+        reached = reached.unionByName(r)
     return reached
