@@ -16,6 +16,7 @@ from halyard.functions.common import DEFAULT_AS_OF, DEFAULT_PERIOD, ts
 from halyard.operators.latest import newest_per_key
 from halyard.operators.location import rack_location
 from halyard.plans.gateway import accepted_events
+from halyard.operators.tagged import of, rows_of, tagged
 from halyard.sources.tables import Estate, estate
 
 _NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
@@ -205,10 +206,11 @@ def feed_freshness(spark: SparkSession, root, server_keys=None, period=DEFAULT_P
     heard = last.filter((F.col("last") >= now - F.expr(f"INTERVAL {int(recent_minutes)} MINUTES"))
                         & (F.col("last") <= now))
     vms = vm_samples(est).filter(F.col("observed_at").between(ts(start), ts(end)))
-    return (servers.agg(F.count(F.lit(1)).alias("servers"))
-            .crossJoin(in_period.agg(F.count(F.lit(1)).alias("events")))
-            .crossJoin(heard.agg(F.count(F.lit(1)).alias("heard_recently")))
-            .crossJoin(vms.agg(F.count_distinct("vm_key").alias("vms_reporting"))))
+    parts = tagged(servers=servers.select(), events=in_period.select(), heard=heard.select(),
+                   vms=vms.select("vm_key"))
+    return parts.agg(rows_of("servers").alias("servers"), rows_of("events").alias("events"),
+                     rows_of("heard").alias("heard_recently"),
+                     F.count_distinct(of("vms", F.col("vm_key"))).cast("long").alias("vms_reporting"))
 
 
 def telemetry_coverage(spark: SparkSession, root, period=DEFAULT_PERIOD) -> DataFrame:

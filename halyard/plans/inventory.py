@@ -20,6 +20,7 @@ from halyard.operators.location import (
     alert_counts, asset_location, rack_location, server_location, site_keys, vm_counts_per_host,
     vm_location,
 )
+from halyard.operators.tagged import of, rows_of, tagged
 from halyard.sources.tables import Estate, estate
 
 
@@ -58,27 +59,21 @@ def server_capacity(spark: SparkSession, root) -> DataFrame:
 def inventory_summary(spark: SparkSession, root) -> DataFrame:
     """One count per inventory entity, always present, open alerts included."""
     est = estate(spark, root)
-    one = F.lit(1)
-    counts = [
-        est.dc_sites.agg(F.count(one).alias("sites")),
-        est.dc_racks.agg(F.count(one).alias("racks")),
-        est.dc_servers.agg(F.count(one).alias("servers")),
-        est.server_parts.agg(F.count(one).alias("server_parts")),
-        est.dc_vms.agg(F.count(one).alias("virtual_machines")),
-        est.k8s_pods.agg(F.count_distinct("cluster_key").alias("k8s_clusters"),
-                         F.count(one).alias("k8s_pods")),
-        est.net_links.agg(F.count(one).alias("network_links")),
-        est.app_catalog.agg(F.count(one).alias("applications"),
-                            F.count_distinct("service_key").alias("business_services")),
-        est.asset_alerts.agg(F.count(one).alias("alerts"),
-                             F.count_if(is_open_alert()).alias("open_alerts")),
-    ]
-    wide = counts[0]
-    for c in counts[1:]:
-        wide = wide.crossJoin(c)
+    parts = tagged(
+        sites=est.dc_sites.select(), racks=est.dc_racks.select(), servers=est.dc_servers.select(),
+        server_parts=est.server_parts.select(), vms=est.dc_vms.select(),
+        pods=est.k8s_pods.select("cluster_key"), links=est.net_links.select(),
+        apps=est.app_catalog.select("service_key"), alerts=est.asset_alerts.select(F.col("status").alias("alert_status")))
+    counts = parts.agg(
+        rows_of("sites").alias("sites"), rows_of("racks").alias("racks"), rows_of("servers").alias("servers"),
+        rows_of("server_parts").alias("server_parts"), rows_of("vms").alias("virtual_machines"),
+        F.count_distinct(of("pods", F.col("cluster_key"))).alias("k8s_clusters"), rows_of("pods").alias("k8s_pods"),
+        rows_of("links").alias("network_links"), rows_of("apps").alias("applications"),
+        F.count_distinct(of("apps", F.col("service_key"))).alias("business_services"),
+        rows_of("alerts").alias("alerts"), rows_of("alerts", is_open_alert("alert_status")).alias("open_alerts"))
     names = ["sites", "racks", "servers", "server_parts", "virtual_machines", "k8s_clusters",
              "k8s_pods", "network_links", "applications", "business_services", "alerts", "open_alerts"]
-    return wide.select([F.col(n).cast("long").alias(n) for n in names]).unpivot(
+    return counts.select([F.col(n).cast("long").alias(n) for n in names]).unpivot(
         [], names, "entity_type", "row_count")
 
 
@@ -370,22 +365,21 @@ def facility_overview(spark: SparkSession, root, site_key: str | None = None) ->
 
 
 def facility_kpis(spark: SparkSession, root, site_key: str | None = None) -> DataFrame:
-    """One row: sites, racks, power capacity and use, mean PUE, backbone links not up."""
+    """One row: sites, racks, total power capacity and use, mean PUE, backbone links not up."""
     est = estate(spark, root)
     sites = scope_filter(est.dc_sites, site_key=site_key)
     racks = est.dc_racks.join(sites.select("site_id"), "site_id", "left_semi")
     bb = est.net_links.filter(F.col("scope") == "inter_data_center")
     if site_key and site_key != "All":
         bb = bb.filter((F.col("site_key") == site_key) | (F.col("target_site_key") == site_key))
-    s = sites.agg(F.count(F.lit(1)).alias("sites"),
-                  F.sum("facility_power_capacity_kw").alias("power_capacity_kw"),
-                  F.sum("facility_power_used_kw").alias("power_used_kw"),
-                  F.avg("pue").alias("mean_pue"))
-    r = racks.agg(F.count(F.lit(1)).alias("racks"))
-    b = bb.agg(F.count_if(F.col("status") != "up").alias("backbone_not_up"))
-    return s.crossJoin(r).crossJoin(b).select(
-        F.col("sites").cast("long"), F.col("racks").cast("long"), "power_capacity_kw",
-        "power_used_kw", "mean_pue", F.col("backbone_not_up").cast("long"))
+    parts = tagged(sites=sites.select("facility_power_capacity_kw", "facility_power_used_kw", "pue"),
+                   racks=racks.select(), links=bb.select(F.col("status").alias("link_status")))
+    return parts.agg(
+        rows_of("sites").alias("sites"), rows_of("racks").alias("racks"),
+        F.sum(of("sites", F.col("facility_power_capacity_kw"))).alias("power_capacity_kw"),
+        F.sum(of("sites", F.col("facility_power_used_kw"))).alias("power_used_kw"),
+        F.avg(of("sites", F.col("pue"))).alias("mean_pue"),
+        rows_of("links", F.col("link_status") != "up").alias("backbone_not_up"))
 
 
 def site_map(spark: SparkSession, root) -> DataFrame:
@@ -515,25 +509,17 @@ def assets_requiring_attention(spark: SparkSession, root, as_of=DEFAULT_AS_OF,
 def estate_kpis(spark: SparkSession, root) -> DataFrame:
     """One row: sites, racks, servers, VMs, open alerts, unmonitored assets, pods, applications."""
     est = estate(spark, root)
-    one = F.lit(1)
-    unmon = F.col("monitoring_status") != "monitored"
-    parts = [
-        est.dc_sites.agg(F.count(one).alias("sites")),
-        est.dc_racks.agg(F.count(one).alias("racks")),
-        est.dc_servers.agg(F.count(one).alias("servers"), F.count_if(unmon).alias("_us")),
-        est.dc_vms.agg(F.count(one).alias("vms"), F.count_if(unmon).alias("_uv")),
-        est.asset_alerts.agg(F.count_if(is_open_alert()).alias("open_alerts")),
-        est.k8s_pods.agg(F.count(one).alias("pods")),
-        est.app_catalog.agg(F.count_distinct("application_key").alias("applications")),
-    ]
-    wide = parts[0]
-    for p in parts[1:]:
-        wide = wide.crossJoin(p)
-    return wide.select(
-        F.col("sites").cast("long"), F.col("racks").cast("long"), F.col("servers").cast("long"),
-        F.col("vms").cast("long"), F.col("open_alerts").cast("long"),
-        (F.col("_us") + F.col("_uv")).cast("long").alias("unmonitored_assets"),
-        F.col("pods").cast("long"), F.col("applications").cast("long"))
+    unmonitored = F.col("monitoring_status") != "monitored"
+    parts = tagged(sites=est.dc_sites.select(), racks=est.dc_racks.select(),
+                   servers=est.dc_servers.select("monitoring_status"), vms=est.dc_vms.select("monitoring_status"),
+                   alerts=est.asset_alerts.select(F.col("status").alias("alert_status")),
+                   pods=est.k8s_pods.select(), apps=est.app_catalog.select("application_key"))
+    return parts.agg(
+        rows_of("sites").alias("sites"), rows_of("racks").alias("racks"), rows_of("servers").alias("servers"),
+        rows_of("vms").alias("vms"), rows_of("alerts", is_open_alert("alert_status")).alias("open_alerts"),
+        (rows_of("servers", unmonitored) + rows_of("vms", unmonitored)).alias("unmonitored_assets"),
+        rows_of("pods").alias("pods"),
+        F.count_distinct(of("apps", F.col("application_key"))).cast("long").alias("applications"))
 
 
 def rack_kpis(spark: SparkSession, root, site_key: str | None = None) -> DataFrame:
@@ -589,37 +575,39 @@ def operations_summary(spark: SparkSession, root, as_of=DEFAULT_AS_OF) -> DataFr
     """
     est = estate(spark, root)
     now = ts(as_of)
-    one = F.lit(1)
-    s = est.dc_sites.agg(F.count(one).alias("sites"),
-                         F.count_if(F.col("status") == "active").alias("active_sites"))
-    r = est.dc_racks.agg(F.count(one).alias("racks"), F.sum("used_rack_units").alias("_used"),
-                         F.sum("rack_units").alias("_units"),
-                         F.sum(F.when(F.col("max_power_watts").isNotNull(), F.col("current_power_watts"))).alias("_cur"),
-                         F.sum("max_power_watts").alias("_max"))
-    status, health = F.col("status"), F.col("health_status")
-    sv = est.dc_servers.agg(F.count(one).alias("servers"),
-                            F.count_if(status == "active").alias("active_servers"),
-                            F.count_if(status == "maintenance").alias("maintenance_servers"),
-                            F.count_if(status == "failed").alias("failed_servers"),
-                            F.count_if(health == "healthy").alias("healthy_servers"),
-                            F.count_if(health == "warning").alias("warning_servers"),
-                            F.count_if(health == "critical").alias("critical_servers"))
-    vm = est.dc_vms.agg(F.count(one).alias("vms"),
-                        F.count_if(status == "running").alias("running_vms"),
-                        F.count_if(status == "stopped").alias("stopped_vms"),
-                        F.count_if(health == "critical").alias("critical_vms"))
+    parts = tagged(
+        sites=est.dc_sites.select("status"),
+        racks=est.dc_racks.select("used_rack_units", "rack_units", "current_power_watts", "max_power_watts"),
+        servers=est.dc_servers.select("status", "health_status"),
+        vms=est.dc_vms.select("status", "health_status"),
+        alerts=est.asset_alerts.select("status", "severity", "entity_type", "opened_at", "metric_name"))
+    status, health, severity = F.col("status"), F.col("health_status"), F.col("severity")
     is_open = is_open_alert()
-    al = est.asset_alerts.agg(
-        F.count_if(is_open).alias("open_alerts"),
-        F.count_if(is_open & (F.col("severity") == "critical")).alias("critical_alerts"),
-        F.count_if(is_open & (F.col("severity") == "warning")).alias("warning_alerts"),
-        F.count_if(status == "acknowledged").alias("acknowledged_alerts"),
-        F.count_if(status == "resolved").alias("resolved_alerts"),
-        F.count_if((F.col("entity_type") == "site") & (F.col("opened_at") >= now - F.expr("INTERVAL 24 HOURS"))
-                   & (F.col("opened_at") <= now)).alias("security_events"),
-        F.count_if((status == "open") & (F.col("severity") == "warning")).alias("predicted_issues"),
-        F.count_if((status == "open") & F.col("metric_name").isNotNull()).alias("detected_anomalies"))
-    wide = s.crossJoin(r).crossJoin(sv).crossJoin(vm).crossJoin(al)
+    recent = (F.col("entity_type") == "site") & (F.col("opened_at") >= now - F.expr("INTERVAL 24 HOURS")) & (
+        F.col("opened_at") <= now)
+    wide = parts.agg(
+        rows_of("sites").alias("sites"), rows_of("sites", status == "active").alias("active_sites"),
+        rows_of("racks").alias("racks"),
+        F.sum(of("racks", F.col("used_rack_units"))).alias("_used"), F.sum(of("racks", F.col("rack_units"))).alias("_units"),
+        F.sum(of("racks", F.when(F.col("max_power_watts").isNotNull(), F.col("current_power_watts")))).alias("_cur"),
+        F.sum(of("racks", F.col("max_power_watts"))).alias("_max"),
+        rows_of("servers").alias("servers"), rows_of("servers", status == "active").alias("active_servers"),
+        rows_of("servers", status == "maintenance").alias("maintenance_servers"),
+        rows_of("servers", status == "failed").alias("failed_servers"),
+        rows_of("servers", health == "healthy").alias("healthy_servers"),
+        rows_of("servers", health == "warning").alias("warning_servers"),
+        rows_of("servers", health == "critical").alias("critical_servers"),
+        rows_of("vms").alias("vms"), rows_of("vms", status == "running").alias("running_vms"),
+        rows_of("vms", status == "stopped").alias("stopped_vms"),
+        rows_of("vms", health == "critical").alias("critical_vms"),
+        rows_of("alerts", is_open).alias("open_alerts"),
+        rows_of("alerts", is_open & (severity == "critical")).alias("critical_alerts"),
+        rows_of("alerts", is_open & (severity == "warning")).alias("warning_alerts"),
+        rows_of("alerts", status == "acknowledged").alias("acknowledged_alerts"),
+        rows_of("alerts", status == "resolved").alias("resolved_alerts"),
+        rows_of("alerts", recent).alias("security_events"),
+        rows_of("alerts", (status == "open") & (severity == "warning")).alias("predicted_issues"),
+        rows_of("alerts", (status == "open") & F.col("metric_name").isNotNull()).alias("detected_anomalies"))
     longs = ["sites", "active_sites", "racks", "servers", "active_servers", "maintenance_servers",
              "failed_servers", "healthy_servers", "warning_servers", "critical_servers", "vms",
              "running_vms", "stopped_vms", "critical_vms", "open_alerts", "critical_alerts",
@@ -713,19 +701,22 @@ def application_portfolio(spark: SparkSession, root) -> DataFrame:
 def application_kpis(spark: SparkSession, root, site_key: str | None = None) -> DataFrame:
     """One row: applications, components, critical, not active, hosting sites, business services."""
     apps = estate(spark, root).app_catalog
-    services = apps.agg(F.count_distinct("service_key").alias("business_services"))
-    scoped = apps if not site_key or site_key == "All" else apps.filter(
-        F.array_contains("site_keys", site_key))
-    base = scoped.agg(
-        F.count_distinct("application_key").alias("applications"),
-        F.count_distinct(F.when(F.col("criticality") == "critical", F.col("application_key"))).alias("critical"),
-        F.count_distinct(F.when(F.col("status") != "active", F.col("application_key"))).alias("not_active"))
-    comps = scoped.select(F.explode("components").alias("c")).agg(
-        F.count_distinct("c.component_key").alias("components"))
-    site_n = scoped.select(F.explode("site_keys").alias("s")).agg(F.count_distinct("s").alias("sites"))
-    return base.crossJoin(comps).crossJoin(site_n).crossJoin(services).select(
-        *[F.col(c).cast("long").alias(c) for c in
-          ["applications", "components", "critical", "not_active", "sites", "business_services"]])
+    scoped = apps if not site_key or site_key == "All" else apps.filter(F.array_contains("site_keys", site_key))
+    parts = tagged(
+        apps=scoped.select("application_key", "criticality", "status"),
+        components=scoped.select(F.explode("components.component_key").alias("component_key")),
+        sites=scoped.select(F.explode("site_keys").alias("hosting_site")),
+        services=apps.select("service_key"))
+    key = F.col("application_key")
+    return parts.agg(
+        F.count_distinct(of("apps", key)).alias("applications"),
+        F.count_distinct(of("components", F.col("component_key"))).alias("components"),
+        F.count_distinct(of("apps", F.when(F.col("criticality") == "critical", key))).alias("critical"),
+        F.count_distinct(of("apps", F.when(F.col("status") != "active", key))).alias("not_active"),
+        F.count_distinct(of("sites", F.col("hosting_site"))).alias("sites"),
+        F.count_distinct(of("services", F.col("service_key"))).alias("business_services"),
+    ).select(*[F.col(c).cast("long").alias(c) for c in
+               ["applications", "components", "critical", "not_active", "sites", "business_services"]])
 
 
 def application_inventory_frame(est: Estate) -> DataFrame:
