@@ -170,7 +170,7 @@ def vm_state_refresh(spark: SparkSession, root) -> DataFrame:
 def write_vm_snapshot(spark: SparkSession, root, target: str) -> DataFrame:
     """Write the refreshed VM snapshot to ``target`` (a new folder, never the one read)."""
     est = estate(spark, root)
-    refresh_vms(est.dc_vms, vm_samples(est)).write.mode("overwrite").parquet(target)
+    refresh_vms(est.dc_vms, vm_samples(est)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -3,7 +3,7 @@
 The pipeline, all set-based:
 
 1. :func:`halyard.sources.landed.inventory_files` classifies, fingerprints
-   and judges each file (rejected, duplicate or accepted);
+   and checks each file (rejected, duplicate or accepted);
 2. accepted files are split into numbered rows with stable message ids;
 3. :func:`typed_rows` types each row against its entity's spec -- blank
    cells become NULL, numbers, dates, booleans and addresses parse strictly,
@@ -11,7 +11,7 @@ The pipeline, all set-based:
 4. each entity's merge resolves parents, keeps the last valid row per key
    (by file receipt, path, row number) and unions it with the snapshot.
 
-Rows are judged against the snapshot as it was plus the parents loaded in
+Rows are checked against the snapshot as it was plus the parents loaded in
 the same run, so the result does not depend on how rows are batched.
 """
 
@@ -224,7 +224,7 @@ class Load:
 
     def typed(self, entity: str) -> DataFrame:
         if entity not in self._cache:
-            self._cache[entity] = self._judge(entity, typed_rows(self.rows, entity)).checkpoint()
+            self._cache[entity] = self._check_rows(entity, typed_rows(self.rows, entity)).checkpoint()
         return self._cache[entity]
 
     # -- parents ---------------------------------------------------------
@@ -354,9 +354,9 @@ class Load:
                 "ip_addresses", "status"]
         return est.dc_vms.select(*cols).join(new.select("vm_key"), "vm_key", "left_anti").unionByName(new.select(*cols))
 
-    # -- row judgement beyond the cell types -----------------------------
+    # -- row checks beyond the cell types -- -----------------------------
 
-    def _judge(self, entity: str, df: DataFrame) -> DataFrame:
+    def _check_rows(self, entity: str, df: DataFrame) -> DataFrame:
         if entity == "rooms":
             sites = self.site_keys().withColumn("_site_ok", F.lit(True))
             df = _reject(df.join(sites, "site_key", "left"), F.col("_site_ok").isNull(), "site_key", "UNKNOWN_PARENT")
@@ -592,12 +592,12 @@ def write_inventory_load(spark: SparkSession, root, out: str) -> DataFrame:
                  "rows": load.data_center_rows(), "racks": load.racks(), "servers": load.servers(),
                  "network_devices": load.devices(), "hypervisors": load.hypervisors(), "virtual_machines": load.vms()}
     for name, df in snapshots.items():
-        df.write.mode("overwrite").parquet(f"{out}/snapshots/{name}")
+        df.write.mode("errorifexists").parquet(f"{out}/snapshots/{name}")
     outcomes = load.row_outcomes()
-    outcomes.filter(F.col("error_code").isNotNull()).write.mode("overwrite").parquet(f"{out}/row_errors")
+    outcomes.filter(F.col("error_code").isNotNull()).write.mode("errorifexists").parquet(f"{out}/row_errors")
     outcomes.filter(F.col("error_code").isNull()).select("message_id", "file_id", "entity_type").write.mode(
         "overwrite").parquet(f"{out}/processed_messages")
     (load.files.filter(F.col("outcome") != "accepted").select("file_id", "path", "outcome", "error_code", "sha256")
-     .write.mode("overwrite").parquet(f"{out}/quarantine"))
-    load.file_runs().write.mode("overwrite").parquet(f"{out}/file_runs")
+     .write.mode("errorifexists").parquet(f"{out}/quarantine"))
+    load.file_runs().write.mode("errorifexists").parquet(f"{out}/file_runs")
     return spark.read.parquet(f"{out}/file_runs")

@@ -281,7 +281,7 @@ def write_retained_metrics(spark: SparkSession, root, target: str, as_of=DEFAULT
     """
     kept = metrics_retention(spark, root, as_of, days).withColumn(
         "observed_date", F.to_date("observed_at"))
-    kept.write.mode("overwrite").partitionBy("observed_date").parquet(target)
+    kept.write.mode("errorifexists").partitionBy("observed_date").parquet(target)
     return spark.read.parquet(target)
 
 

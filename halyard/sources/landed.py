@@ -1,4 +1,4 @@
-"""Landed inventory files: classify, fingerprint, parse and judge each file.
+"""Landed inventory files: classify, fingerprint, parse and check each file.
 
 A file's name picks its entity; its header must match that entity's
 template as a set; any malformed row rejects the whole file.  Content is
@@ -67,7 +67,7 @@ _STRIP = " \t"
 
 
 def _parse_one(content: str | None) -> dict:
-    """Parse one file's text the way the CSV contract reads it.
+    """Parse one file's text the way the inventory loader reads it.
 
     ``error_code`` is the first row-level problem met: a row whose cell
     count differs from the header (``MALFORMED_ROW``) or text the CSV reader
@@ -127,7 +127,7 @@ def inventory_files(landed: DataFrame) -> DataFrame:
 
     ``outcome`` is ``rejected`` (with ``error_code``), ``duplicate`` (the same
     content was seen earlier for the same entity, rejected or not) or
-    ``accepted``; checks run in the contract's order.
+    ``accepted``; checks run in a fixed order (name, readable text, header, row shape, data).
     """
     files = landed.filter(F.col("path").startswith("inventory/")).select(
         "file_id", "path", "received_at", "size_bytes", "content",
@@ -149,12 +149,12 @@ def inventory_files(landed: DataFrame) -> DataFrame:
     firsts = (files.select("entity_type", "sha256", "file_id", "received_at", "path")
               .groupBy("entity_type", "sha256")
               .agg(F.min_by("file_id", F.struct("received_at", "path")).alias("first_file_id")))
-    judged = (parsed.withColumn("error_code", error)
+    checked = (parsed.withColumn("error_code", error)
               .join(firsts, ["entity_type", "sha256"], "left")
               .withColumn("is_duplicate", F.col("first_file_id") != F.col("file_id")))
     outcome = (F.when(F.col("error_code").isNotNull(), "rejected")
                .when(F.col("is_duplicate"), "duplicate").otherwise("accepted"))
-    return judged.select(
+    return checked.select(
         "file_id", "path", "received_at", "size_bytes", "entity_type", "sha256", outcome.alias("outcome"),
         "error_code", F.when(outcome == "accepted", F.size(data_rows)).otherwise(0).cast("long").alias("rows_received"),
         "is_duplicate", "first_file_id", F.when(outcome == "accepted", data_rows).alias("records"))

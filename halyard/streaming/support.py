@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 # Bumped whenever a stream's stored layout or rules change, so old state is never resumed.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 
 
 def stream_home(spark: SparkSession, job: str, root: str) -> str:
@@ -59,31 +61,59 @@ def stream_home(spark: SparkSession, job: str, root: str) -> str:
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows to its own folder, replacing any earlier attempt."""
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch attempt to a new folder, then record it as committed.
+
+    A retried batch writes a new attempt beside the old one and commits it
+    later; readers take each batch's latest committed attempt, so nothing is
+    ever deleted and a half-written attempt is never read.
+    """
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{base}/batch_id={int(batch_id)}")
+    writer.parquet(f"{base}/batch_id={int(batch_id)}/attempt={attempt}")
+    commit = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
+    commit.write.mode("append").parquet(f"{base}/_commits")
+
+
+def committed(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame | None:
+    """Rows of every batch's latest committed attempt, with ``batch_id``; None before any commit."""
+    if not exists(spark, f"{base}/_commits"):
+        return None
+    commits = spark.read.parquet(f"{base}/_commits")
+    latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    if schema is not None:
+        full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
+        rows = spark.read.schema(full).parquet(base)
+    else:
+        rows = spark.read.parquet(base)
+    return rows.join(latest, ["batch_id", "attempt"], "inner").drop("attempt")
 
 
 def earlier_batches(spark: SparkSession, base: str, batch_id: int, schema: StructType) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty when there are none)."""
-    if not exists(spark, base):
+    rows = committed(spark, base, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(StructType(list(schema.fields)).add("batch_id", "long")).parquet(base)
-    return df.filter(F.col("batch_id") < batch_id).drop("batch_id")
+    return rows.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def all_batches(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
-    return earlier_batches(spark, base, 1 << 62, schema)
+def all_batches(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of every committed batch."""
+    rows = committed(spark, base, schema)
+    if rows is None:
+        if schema is None:
+            raise FileNotFoundError(base)
+        return spark.createDataFrame([], schema)
+    return rows.drop("batch_id")
 
 
 def latest_batch(spark: SparkSession, base: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The folder of the newest batch before ``batch_id`` (for versioned state)."""
-    if not exists(spark, base):
+    """The rows of the newest committed batch before ``batch_id`` (for versioned state)."""
+    rows = committed(spark, base, schema)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(StructType(list(schema.fields)).add("batch_id", "long")).parquet(base)
-    earlier = df.filter(F.col("batch_id") < batch_id)
+    earlier = rows.filter(F.col("batch_id") < batch_id)
     newest = earlier.agg(F.max("batch_id").alias("batch_id"))
     return earlier.join(newest, "batch_id", "inner").drop("batch_id")
 

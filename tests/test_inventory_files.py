@@ -15,7 +15,7 @@ from halyard.sources.tables import Estate
 
 
 def expected_verdicts(files):
-    """Each inventory file judged the slow way, in receipt order."""
+    """Each inventory file checked the slow way, in receipt order."""
     seen, out = {}, {}
     for f in sorted(files, key=lambda r: (r["received_at"], r["path"])):
         if not f["path"].startswith("inventory/"):

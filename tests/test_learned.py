@@ -1,4 +1,4 @@
-"""The learned anomaly model, judged on held-out made-up samples with known outliers."""
+"""The learned anomaly model, evaluated on held-out made-up samples with known outliers."""
 
 import random
 
