@@ -35,6 +35,7 @@ x AS (
               WHEN 'csv' THEN 'inventory.events' WHEN 'json' THEN 'inventory.events' END), '^\s+|\s+$', '', 'g') AS topic,
          regexp_replace(coalesce(p.event_type_raw, o.source_type || '.event'), '^\s+|\s+$', '', 'g') AS event_type,
          coalesce(p.payload_t, p.data_t, 'OBJECT') AS payload_type,
+         CASE WHEN p.payload_t IS NOT NULL THEN 'payload' WHEN p.data_t IS NOT NULL THEN 'data' END AS payload_type_key,
          p.mid_raw,
          lower(replace(regexp_replace(replace(replace(p.mid_raw, 'urn:', ''), 'uuid:', ''), '^[{}]+|[{}]+$', '', 'g'), '-', ''))
            AS mid_hex,
@@ -75,6 +76,9 @@ SELECT raw_id, received_at, source_type, body, error_code,
        CASE WHEN error_code IS NULL THEN site_id END AS site_id,
        CASE WHEN error_code IS NULL THEN coalesce(obs, received_at) END AS observed_at,
        CASE WHEN error_code IS NULL THEN is_simulated END AS is_simulated,
+       CASE WHEN error_code IS NULL THEN CAST(CASE WHEN payload_type_key = 'payload' THEN json_extract(body, '$.payload')
+                                                   WHEN payload_type_key = 'data' THEN json_extract(body, '$.data')
+                                                   ELSE '{}' END AS VARCHAR) END AS payload,
        CASE WHEN is_obj THEN nullif(source_system, '') END AS body_source_system,
        CASE WHEN is_obj AND source_type IN ('api', 'telemetry', 'snmp', 'log', 'csv', 'json') THEN topic END AS body_topic,
        CASE WHEN is_obj THEN asset_id END AS body_asset_id
