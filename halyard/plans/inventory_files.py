@@ -578,6 +578,11 @@ def serial_uniqueness_check(spark: SparkSession, root) -> DataFrame:
         F.lit("DATABASE_REJECTED").alias("error_code"))
 
 
+def inventory_row_errors(spark: SparkSession, root) -> DataFrame:
+    """Rows of accepted inventory files that failed typing, rules or parents, with field and code."""
+    return _load(spark, root).row_outcomes().filter(F.col("error_code").isNotNull())
+
+
 def write_inventory_load(spark: SparkSession, root, out: str) -> DataFrame:
     """Run the load and write its outputs under ``out``; returns the file-run records.
 

@@ -151,6 +151,17 @@ def server_samples_ingest(spark: SparkSession, root) -> DataFrame:
     return stored_samples(estate(spark, root))
 
 
+def sample_dead_letters(spark: SparkSession, root) -> DataFrame:
+    """Every delivered rich sample that cannot be stored, with the reason.
+
+    Reasons, first failing wins: ``MISSING_METRICS``, ``MISSING_READING``,
+    ``OUT_OF_RANGE``, then ``UNKNOWN_SERVER``.  Duplicates of stored samples
+    are not errors and do not appear.
+    """
+    est = estate(spark, root)
+    return rejected_samples(est.host_samples, est.dc_servers)
+
+
 def latest_server_metrics(spark: SparkSession, root) -> DataFrame:
     """The newest whole stored sample per server, late arrivals placed by observed time."""
     return latest_samples(estate(spark, root))
