@@ -17,8 +17,7 @@ from halyard.functions.common import (
     severity_rank, ts, unknown_if_blank,
 )
 from halyard.operators.location import (
-    alert_counts, asset_location, rack_location, server_location, site_keys, vm_counts_per_host,
-    vm_location,
+    alert_counts, asset_location, rack_location, server_location, vm_counts_per_host,
 )
 from halyard.operators.tagged import of, rows_of, tagged
 from halyard.sources.tables import Estate, estate
