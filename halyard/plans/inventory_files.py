@@ -380,6 +380,8 @@ class Load:
             if entity == "server_cpus":
                 df = _reject(df, F.col("logical_processors") < F.col("physical_cores"), "logical_processors",
                              "DATABASE_REJECTED")
+            if entity == "server_gpus":
+                df = self._unique_pci(df)
         elif entity == "network_interfaces":
             parents = (self.servers().select(F.lit("server").alias("parent_type"), F.col("server_key").alias("parent_key"))
                        .unionByName(self.devices().select(F.lit("network_device").alias("parent_type"),
@@ -411,6 +413,17 @@ class Load:
         return (current.unionByName(claims).groupBy("serial_number")
                 .agg(F.min("h").alias("_first")).select("serial_number", F.col("_first.key").alias("_holder")))
 
+    def _unique_pci(self, df: DataFrame) -> DataFrame:
+        """A PCI address belongs to one GPU slot per server; the earliest row keeps it."""
+        claims = (df.filter(F.col("error_code").isNull() & F.col("pci_address").isNotNull())
+                  .select("server_key", "pci_address",
+                          F.struct("received_at", "path", "row_number", "device_index").alias("h")))
+        first = (claims.groupBy("server_key", "pci_address").agg(F.min("h").alias("_f"))
+                 .select("server_key", "pci_address", F.col("_f.device_index").alias("_holder")))
+        joined = df.join(first, ["server_key", "pci_address"], "left")
+        return _reject(joined, F.col("_holder").isNotNull() & (F.col("_holder") != F.col("device_index")),
+                       "pci_address", "DATABASE_REJECTED").drop("_holder")
+
     def _one_hypervisor_per_server(self, df: DataFrame) -> DataFrame:
         """A server keeps its first hypervisor (snapshot first, then by file order); others reject."""
         known = self.servers().select("server_key").withColumn("_srv_ok", F.lit(True))

@@ -114,3 +114,16 @@ def test_rerun_changes_nothing(spark, sf_odd):
     first = sorted(tuple(r) for r in load.server_upsert(spark, sf_odd).collect())
     second = sorted(tuple(r) for r in load.server_upsert(spark, sf_odd).collect())
     assert first == second
+
+
+def test_gpu_pci_address_is_kept_by_its_first_slot(spark, sf_small):
+    t0 = dt.datetime(2026, 6, 1)
+    server = spark.read.parquet(f"{sf_small}/dc_servers.parquet").first().server_key
+    header = TEMPLATES["server_gpus"] + "\n"
+    # Made-up GPU rows: two slots of one server claim the same PCI address.
+    body = (f"{server},0,V,VK-1,G1,0000:17:00.0,1024,1,1,9\n"
+            f"{server},1,V,VK-1,G2,0000:17:00.0,1024,1,1,9\n"
+            f"{server},2,V,VK-1,G3,0000:18:00.0,1024,1,1,9\n")
+    est = _estate(spark, sf_small, [(1, "inventory/incoming/server_gpus_1.csv", t0, 0, header + body)])
+    rows = {r.device_index: r.error_code for r in load.Load(est).typed("server_gpus").collect()}
+    assert rows == {0: None, 1: "DATABASE_REJECTED", 2: None}
