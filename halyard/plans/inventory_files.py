@@ -185,6 +185,33 @@ def _reject(df: DataFrame, condition: Column, field_name: str, code: str) -> Dat
             .withColumn("error_code", F.when(hit, F.lit(code)).otherwise(F.col("error_code"))))
 
 
+# The natural key of each entity's rows.
+KEYS = {
+    "owners": ["owner_key"], "sites": ["site_key"], "rooms": ["site_key", "room_key"],
+    "rows": ["site_key", "room_key", "row_key"], "racks": ["site_key", "room_key", "row_key", "rack_key"],
+    "servers": ["server_key"], "server_cpus": ["server_key", "socket_index"], "server_memory": ["server_key", "slot"],
+    "server_gpus": ["server_key", "device_index"], "server_storage": ["server_key", "device_name"],
+    "network_devices": ["device_key"], "network_interfaces": ["parent_type", "parent_key", "interface_name"],
+    "hypervisors": ["hypervisor_key"], "virtual_machines": ["vm_key"],
+}
+
+
+def _first_holder_keeps(df: DataFrame, column: str, keys: list[str]) -> DataFrame:
+    """Reject valid rows whose ``column`` value an earlier row of another key already holds.
+
+    The holder is found with one aggregate per value (the earliest row by
+    file receipt, path and row number), so a value claimed by many rows is
+    reduced map-side.
+    """
+    key = F.to_json(F.struct(*keys))
+    claims = (df.filter(F.col("error_code").isNull() & F.col(column).isNotNull())
+              .select(column, F.struct("received_at", "path", "row_number", key.alias("k")).alias("h")))
+    first = claims.groupBy(column).agg(F.min("h").alias("_f")).select(column, F.col("_f.k").alias("_holder"))
+    joined = df.join(first, column, "left")
+    return _reject(joined, F.col("_holder").isNotNull() & (F.col("_holder") != key), column,
+                   "DATABASE_REJECTED").drop("_holder")
+
+
 def last_valid(df: DataFrame, keys: list[str]) -> DataFrame:
     """The last valid row per key, by file receipt, path and row number."""
     return newest_per_key(df.filter(F.col("error_code").isNull()), keys, list(ORDER))
@@ -391,6 +418,8 @@ class Load:
                          "parent_key", "UNKNOWN_PARENT")
         elif entity == "hypervisors":
             df = self._one_hypervisor_per_server(df)
+        if "source_native_id" in df.columns:
+            df = _first_holder_keeps(df, "source_native_id", KEYS[entity])
         return df.drop(*[c for c in df.columns if c.startswith("_")])
 
     def _serials(self, df: DataFrame) -> DataFrame:

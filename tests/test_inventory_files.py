@@ -127,3 +127,17 @@ def test_gpu_pci_address_is_kept_by_its_first_slot(spark, sf_small):
     est = _estate(spark, sf_small, [(1, "inventory/incoming/server_gpus_1.csv", t0, 0, header + body)])
     rows = {r.device_index: r.error_code for r in load.Load(est).typed("server_gpus").collect()}
     assert rows == {0: None, 1: "DATABASE_REJECTED", 2: None}
+
+
+def test_source_native_id_is_kept_by_its_first_key(spark, sf_small):
+    t0 = dt.datetime(2026, 6, 1)
+    header = TEMPLATES["hypervisors"] + "\n"
+    servers = [r.server_key for r in spark.read.parquet(f"{sf_small}/dc_servers.parquet").limit(3).collect()]
+    # Made-up hypervisor rows: two keys claim the same source id; the first keeps it.
+    body = (f"hv-new-a,{servers[0]},kvm,1,,active,SRC-1\n"
+            f"hv-new-b,{servers[1]},kvm,1,,active,SRC-1\n"
+            f"hv-new-a,{servers[0]},kvm,2,,active,SRC-1\n")
+    est = _estate(spark, sf_small, [(1, "inventory/incoming/hypervisors_1.csv", t0, 0, header + body)])
+    rows = {(r.row_number, r.hypervisor_key): r.error_code for r in load.Load(est).typed("hypervisors").collect()}
+    assert rows[(2, "hv-new-a")] is None and rows[(4, "hv-new-a")] is None
+    assert rows[(3, "hv-new-b")] == "DATABASE_REJECTED"
