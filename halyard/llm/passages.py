@@ -146,15 +146,17 @@ def compare_suffixes(suffixes: DataFrame, earlier_only: bool) -> DataFrame:
         after = (new & ~new_head)[first]
         crossed = after | np.r_[after[1:], False]
         mixed = (crossed[run] | edge) & (new | ~copied)
+        # Between buckets a run needs its first row, with the run's size, and the rows that are not settled yet.
+        edge &= new | ~copied
         keep = copied | mixed | edge
-        columns |= {"copied": copied, "mixed": mixed, "edge": edge,
+        columns |= {"copied": copied, "mixed": mixed, "edge": edge, "run_size": np.where(new, size[run], 0),
                     "bucket": np.full(head.size, TaskContext.get().partitionId(), np.int32)}
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns.values()], names=list(columns))
 
     ranged = suffixes.repartitionByRange("token", "head", "context", "doc_id", "start")
-    found = ranged.mapInArrow(compare, f"{SUFFIX}, copied boolean, mixed boolean, edge boolean, bucket int").checkpoint()
+    found = ranged.mapInArrow(compare, f"{SUFFIX}, copied boolean, mixed boolean, edge boolean, run_size long, bucket int").checkpoint()
     edges = (found.filter("edge").groupBy("head", "context")
-             .agg(F.min("doc_id").alias("least_id"), F.count(F.lit(1)).alias("n"), F.count_distinct("bucket").alias("buckets"))
+             .agg(F.min("doc_id").alias("least_id"), F.sum("run_size").alias("n"), F.count_distinct("bucket").alias("buckets"))
              .filter("buckets > 1").select("head", "context", "least_id", "n"))
     elsewhere = F.col("doc_id") > F.col("least_id") if earlier_only else F.col("n") > 1
     settled = (found.filter("edge").join(edges, ["head", "context"], "left")
