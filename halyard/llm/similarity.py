@@ -33,6 +33,8 @@ FREQUENCY_BITS = 18
 FREQUENCY_BLOCKS = 16
 LEAST_HASHES = 3
 SIGNATURE_WORDS = 8
+#: Up to so many ids (a few dozen MB) are sent to all tasks instead of shuffling every text.
+BROADCAST_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -141,7 +143,10 @@ def fixed_lists(rows: np.ndarray) -> pa.Array:
 
 def verify(pairs: DataFrame, records: DataFrame, measure: Measure) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts link, by intersecting their sorted sets."""
-    texts = records.select("id", "text")
+    pairs = pairs.checkpoint()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+    small = ids.count() <= BROADCAST_IDS
+    texts = records.select("id", "text").join(F.broadcast(ids) if small else ids, "id", "left_semi")
     both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text")), "b")
             .select("a", "b", "text_a", "text"))
@@ -187,7 +192,7 @@ def similar_groups(records: DataFrame, measure: Measure) -> DataFrame:
     same = ["digest_a", "digest_b", "size"]
     firsts = described.filter("size > 0").groupBy(*same).agg(F.min("id").alias("id"))
     # One description per set; among records with one id and one set any will do.
-    sets = described.join(firsts, [*same, "id"], "left_semi").dropDuplicates([*same, "id"])
+    sets = described.join(firsts, [*same, "id"], "left_semi").dropDuplicates([*same, "id"]).checkpoint()
 
     hashes = sets.select("id", F.explode("least").alias("least"))
     centres = hashes.groupBy("least").agg(F.min("id").alias("b"), F.max("id").alias("last")).filter("b != last")
