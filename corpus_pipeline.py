@@ -17,8 +17,14 @@ from halyard.session import checkpoint_root
 
 
 def keep_texts_in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts, and texts without letters."""
-    judged = language_id.predict(docs, language_id.train(docs), [F.struct("*").alias("row")])
+    """Drop documents without a recognisable language: null texts, and texts without letters.
+
+    Where no document is labelled there is no language to tell, and only the second rule counts.
+    """
+    model = language_id.train(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.predict(docs, model, [F.struct("*").alias("row")])
     return judged.filter(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 
 

@@ -30,7 +30,8 @@ from halyard.llm import hashing
 from halyard.session import ensure_checkpoint_dir
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-CACHED_WORDS = 300_000
+#: Distinct words that one worker remembers (about 150 bytes each).
+CACHED_WORDS = 1_500_000
 RANK_PARTS = 256
 
 
@@ -63,8 +64,8 @@ class WordTokenizer:
         unseen = [i for i, h in enumerate(hashes) if h not in self.known]
         if unseen:
             raw = data.tobytes()
-            new = self.tokenizer.encode_batch([raw[words.starts[k]:words.ends[k]].decode() for k in at[unseen]],
-                                              add_special_tokens=False)
+            new = self.tokenizer.encode_batch_fast([raw[words.starts[k]:words.ends[k]].decode() for k in at[unseen]],
+                                                   add_special_tokens=False)
             ids = [x.ids for x in new]
             self.known.update(zip((hashes[i] for i in unseen), range(len(self.known), len(self.known) + len(unseen))))
             self.begins = np.r_[self.begins, self.begins[-1] + np.cumsum([len(x) for x in ids])]
