@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,9 @@ _INT = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _IPV4 = r"^((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])$"
-_IPV6 = r"^(([0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(([0-9a-fA-F]{1,4}:){0,6}[0-9a-fA-F]{1,4})?::(([0-9a-fA-F]{1,4}:){0,6}[0-9a-fA-F]{1,4})?)$"
+_HEX = "[0-9a-fA-F]{1,4}"
+_IPV6_FULL = rf"^({_HEX}:){{7}}{_HEX}$"
+_IPV6_SHORT = rf"^({_HEX}(:{_HEX})*)?::({_HEX}(:{_HEX})*)?$"
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,10 @@ ORDER = ("received_at", "path", "row_number")
 
 
 def _ip_ok(c: Column) -> Column:
-    return F.regexp_like(c, F.lit(_IPV4)) | F.regexp_like(c, F.lit(_IPV6))
+    # An IPv6 address may end in an IPv4 address, which stands for two groups; "::" stands for one group or more.
+    v6 = F.regexp_replace(c, r"(?<=:)" + _IPV4[1:], "0:0")
+    short = F.regexp_like(v6, F.lit(_IPV6_SHORT)) & (F.regexp_count(v6, F.lit(_HEX)) <= 7)
+    return F.regexp_like(c, F.lit(_IPV4)) | F.regexp_like(v6, F.lit(_IPV6_FULL)) | short
 
 
 def typed_rows(rows: DataFrame, entity: str) -> DataFrame:
@@ -407,8 +413,6 @@ class Load:
             if entity == "server_cpus":
                 df = _reject(df, F.col("logical_processors") < F.col("physical_cores"), "logical_processors",
                              "DATABASE_REJECTED")
-            if entity == "server_gpus":
-                df = self._unique_pci(df)
         elif entity == "network_interfaces":
             parents = (self.servers().select(F.lit("server").alias("parent_type"), F.col("server_key").alias("parent_key"))
                        .unionByName(self.devices().select(F.lit("network_device").alias("parent_type"),
@@ -442,17 +446,6 @@ class Load:
         return (current.unionByName(claims).groupBy("serial_number")
                 .agg(F.min("h").alias("_first")).select("serial_number", F.col("_first.key").alias("_holder")))
 
-    def _unique_pci(self, df: DataFrame) -> DataFrame:
-        """A PCI address belongs to one GPU slot per server; the earliest row keeps it."""
-        claims = (df.filter(F.col("error_code").isNull() & F.col("pci_address").isNotNull())
-                  .select("server_key", "pci_address",
-                          F.struct("received_at", "path", "row_number", "device_index").alias("h")))
-        first = (claims.groupBy("server_key", "pci_address").agg(F.min("h").alias("_f"))
-                 .select("server_key", "pci_address", F.col("_f.device_index").alias("_holder")))
-        joined = df.join(first, ["server_key", "pci_address"], "left")
-        return _reject(joined, F.col("_holder").isNotNull() & (F.col("_holder") != F.col("device_index")),
-                       "pci_address", "DATABASE_REJECTED").drop("_holder")
-
     def _one_hypervisor_per_server(self, df: DataFrame) -> DataFrame:
         """A server keeps its first hypervisor (snapshot first, then by file order); others reject."""
         known = self.servers().select("server_key").withColumn("_srv_ok", F.lit(True))
@@ -620,6 +613,36 @@ def serial_uniqueness_check(spark: SparkSession, root) -> DataFrame:
         F.lit("DATABASE_REJECTED").alias("error_code"))
 
 
+def refused_addresses(rows: pd.DataFrame) -> pd.DataFrame:
+    """One server's GPU rows that claim a PCI address while another of its GPUs holds it.
+
+    Whether a row is refused depends on all rows before it, so the rows are
+    replayed in order; a server has as many rows as its GPUs were reported.
+    """
+    holder: dict[str, int] = {}
+    refused = []
+    for row in rows.sort_values(["received_at", "path", "row_number"]).itertuples(index=False):
+        address = row.pci_address
+        if address and holder.get(address, row.device_index) != row.device_index:
+            refused.append((row.file_id, row.row_number, row.server_key, row.device_index, address, holder[address]))
+            continue
+        holder = {a: index for a, index in holder.items() if index != row.device_index}
+        if address:
+            holder[address] = row.device_index
+    return pd.DataFrame(refused, columns=["file_id", "row_number", "server_key", "device_index", "pci_address", "holder_index"])
+
+
+def gpu_address_check(spark: SparkSession, root) -> DataFrame:
+    """GPU rows whose PCI address another GPU of the same server already holds."""
+    valid = _load(spark, root).typed("server_gpus").filter(F.col("error_code").isNull())
+    rows = valid.select("file_id", "path", "received_at", F.col("row_number").cast("int").alias("row_number"), "server_key",
+                        F.col("device_index").cast("int").alias("device_index"), F.trim("pci_address").alias("pci_address"))
+    return (rows.groupBy("server_key")
+            .applyInPandas(refused_addresses, "file_id long, row_number int, server_key string, device_index int, "
+                                              "pci_address string, holder_index int")
+            .withColumn("error_code", F.lit("DATABASE_REJECTED")))
+
+
 def inventory_row_errors(spark: SparkSession, root) -> DataFrame:
     """Rows of accepted inventory files that failed typing, rules or parents, with field and code."""
     return _load(spark, root).row_outcomes().filter(F.col("error_code").isNotNull())

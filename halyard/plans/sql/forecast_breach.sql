@@ -11,7 +11,7 @@ WITH st AS {{stored_samples}},
 SELECT server_key, generated_at, 'memory_utilization_percent' AS metric_name, b AS slope_per_hour,
        a + b * 24 AS predicted_value, 85.0::DOUBLE AS threshold_value,
        CASE WHEN b > 0 AND (85 - a) / b > 0
-            THEN make_timestamp(CAST(floor((epoch_us(generated_at) + (85 - a) / b * 3.6e9) / 1e6) AS BIGINT) * 1000000) END
+            THEN make_timestamp(CAST(floor(epoch_us(generated_at) + (85 - a) / b * 3.6e9) AS BIGINT)) END
          AS predicted_breach_at,
        CASE WHEN vy > 0 THEN cxy * cxy / (vx * vy) END AS confidence
 FROM g

@@ -272,8 +272,10 @@ def capacity_headroom(spark: SparkSession, root) -> DataFrame:
         "server_key", "site_key", "ram_bytes", "local_storage_bytes",
         (F.col("ram_bytes") - F.round(F.col("ram_bytes") * F.col("mem_pct") / 100.0).cast("long"))
         .alias("free_memory_bytes"),
-        F.greatest(F.lit(0).cast("long"), F.col("local_storage_bytes")
-                   - F.round(F.col("local_storage_bytes") * F.col("disk_pct") / 100.0).cast("long"))
+        # greatest() skips NULL, so a server without a reading needs its own case.
+        F.when(F.col("disk_pct").isNotNull() & F.col("local_storage_bytes").isNotNull(),
+               F.greatest(F.lit(0).cast("long"), F.col("local_storage_bytes")
+                          - F.round(F.col("local_storage_bytes") * F.col("disk_pct") / 100.0).cast("long")))
         .alias("free_storage_bytes"),
         (F.col("logical_processors") * (100.0 - F.col("cpu_pct")) / 100.0).alias("idle_cores"))
 
@@ -315,7 +317,7 @@ def late_sample_report(spark: SparkSession, root, late_after_minutes: int = 10)
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(delay > late_after_minutes * 60 * 1_000_000).alias("late"),
                  F.count_if(F.col("_n") > 1).alias("redelivered"),
-                 F.count_if(F.col("event_id") != F.col("_first_event")).alias("resent"),
+                 F.count_if((F.col("_n") == 1) & (F.col("event_id") != F.col("_first_event"))).alias("resent"),
                  (F.max(delay) / 1e6).alias("max_delay_seconds")))
 
 

@@ -140,10 +140,14 @@ def device_keys(links: DataFrame) -> DataFrame:
             .filter(F.col("device_key").isNotNull()).distinct())
 
 
-def _upstream(df: DataFrame, devices: DataFrame, suffix: str, name: str) -> DataFrame:
-    candidate = devices.select(F.col("device_key").alias(name))
-    return (df.withColumn("_want", F.concat("site_key", F.lit(suffix)))
-            .join(candidate, F.col("_want") == F.col(name), "left").drop("_want"))
+def upstream_devices(devices: DataFrame) -> DataFrame:
+    """One row per site with its two cores, its firewall and its router, as far as they exist."""
+    roles = {"upstream_core_01": CORE_SUFFIXES[0], "upstream_core_02": CORE_SUFFIXES[1],
+             "upstream_firewall": FIREWALL_SUFFIX, "upstream_router": ROUTER_SUFFIX}
+    key = F.col("device_key")
+    site = F.coalesce(*[F.when(key.endswith(x), F.left(key, F.length(key) - len(x))) for x in roles.values()])
+    return (devices.filter(site.isNotNull()).groupBy(site.alias("site_key"))
+            .agg(*[F.max(F.when(key.endswith(x), key)).alias(name) for name, x in roles.items()]))
 
 
 def server_attachments_frame(est: Estate) -> DataFrame:
@@ -159,10 +163,7 @@ def server_attachments_frame(est: Estate) -> DataFrame:
         "vlan_id", "status", "redundancy_role", "server_health", "server_status", "last_seen_at",
         "is_simulated")
     devices = device_keys(est.net_links)
-    for suffix, name in ((CORE_SUFFIXES[0], "upstream_core_01"), (CORE_SUFFIXES[1], "upstream_core_02"),
-                         (FIREWALL_SUFFIX, "upstream_firewall"), (ROUTER_SUFFIX, "upstream_router")):
-        rows = _upstream(rows, devices, suffix, name)
-    return rows
+    return rows.join(upstream_devices(devices), "site_key", "left")
 
 
 def server_attachments(spark: SparkSession, root, term: str | None = None) -> DataFrame:

@@ -56,18 +56,21 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    A cluster names it in ``spark.checkpoint.dir``; that setting is always
-    used when present.  Only a session without one (a local run or a test)
-    gets a private folder of its own, created once per application.
+    The folder given to ``setCheckpointDir`` comes first, then the setting
+    ``spark.checkpoint.dir``.  Only a local session without either gets a
+    private folder of its own, created once per application: on a cluster no
+    machine would see another's, so one has to be named there.
     """
-    configured = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = (context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
                   or spark.conf.get("spark.checkpoint.dir", None))
     if configured:
         return configured.rstrip("/")
-    app = spark.sparkContext.applicationId
-    if app not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="halyard-checkpoints-")
-    return _LOCAL_ROOTS[app]
+    if context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if context.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="halyard-checkpoints-")
+    return _LOCAL_ROOTS[context.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

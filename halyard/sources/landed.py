@@ -77,6 +77,7 @@ def _parse_one(content: str | None) -> dict:
     text = content or ""
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(max(len(text), 1))  # a cell may be as long as its file
     reader = csv.DictReader(io.StringIO(text, newline=""))
     try:
         raw_headers = reader.fieldnames or []

@@ -116,7 +116,7 @@ def test_rerun_changes_nothing(spark, sf_odd):
     assert first == second
 
 
-def test_gpu_pci_address_is_kept_by_its_first_slot(spark, sf_small):
+def test_gpu_address_is_refused_while_another_slot_holds_it(spark, sf_small):
     t0 = dt.datetime(2026, 6, 1)
     server = spark.read.parquet(f"{sf_small}/dc_servers.parquet").first().server_key
     header = TEMPLATES["server_gpus"] + "\n"
@@ -125,8 +125,9 @@ def test_gpu_pci_address_is_kept_by_its_first_slot(spark, sf_small):
             f"{server},1,V,VK-1,G2,0000:17:00.0,1024,1,1,9\n"
             f"{server},2,V,VK-1,G3,0000:18:00.0,1024,1,1,9\n")
     est = _estate(spark, sf_small, [(1, "inventory/incoming/server_gpus_1.csv", t0, 0, header + body)])
-    rows = {r.device_index: r.error_code for r in load.Load(est).typed("server_gpus").collect()}
-    assert rows == {0: None, 1: "DATABASE_REJECTED", 2: None}
+    assert {r.error_code for r in load.Load(est).typed("server_gpus").collect()} == {None}
+    refused = load.gpu_address_check(spark, est).collect()
+    assert [(r.device_index, r.pci_address, r.holder_index) for r in refused] == [(1, "0000:17:00.0", 0)]
 
 
 def test_source_native_id_is_kept_by_its_first_key(spark, sf_small):
