@@ -1,29 +1,154 @@
-"""Removal of lines that repeat an earlier line, exactly or nearly."""
+"""Removal of lines that repeat an earlier line, exactly or nearly.
+
+An exact set-similarity join in DataFrame functions only.  A line's tokens are the
+hashes of its word sequences, ordered from rare to common; the prefix of that order
+is so long that two similar lines must share a token in it.  Equal lines count once,
+and near copies are first linked to the most copied line among them, so a group never
+produces all its pairs: only lines that are still apart are compared by their prefixes.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halyard.llm.similarity import Measure, similar_groups
+from halyard.llm.components import connected_components
+from halyard.session import ensure_checkpoint_dir
 
 #: Lines of one document that an id has room for.
 LINE_ROOM = 2**31
+#: Hash classes in which tokens are counted; their number doesn't depend on the data.
+FREQUENCY_CLASSES = 2**16
+#: Up to so many narrow rows (a few dozen MB) are sent to all tasks instead of shuffling the other side.
+BROADCAST_ROWS = 1_000_000
+
+
+def numbered_lines(docs: DataFrame) -> DataFrame:
+    """``id, text`` of every line with a word; lower case, words one space apart."""
+    line = F.trim(F.lower("line"))
+    uneven = F.lit(False)
+    for space in ("  ", "\t", "\r", "\f", "\v"):
+        uneven = uneven | F.col("text").contains(space)
+    return (docs.filter(F.col("doc_id").isNotNull())
+            .select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+            .select("doc_id", "number", line.alias("text"))
+            .withColumn("text", F.when(uneven, F.trim(F.regexp_replace("text", r"\s+", " "))).otherwise(F.col("text")))
+            .filter("text != ''")
+            .select((F.col("doc_id").cast("decimal(20,0)") * F.lit(LINE_ROOM).cast("decimal(10,0)") + F.col("number"))
+                    .cast("decimal(38,0)").alias("id"), "text"))
+
+
+def with_tokens(lines: DataFrame, shingle: int) -> DataFrame:
+    """Add ``tokens``: a hash of each run of ``shingle`` words, or of the whole of a shorter line."""
+    lines = lines.withColumn("tokens", F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    width = 1
+    while width < shingle:
+        # Two overlapping runs, ``step`` words apart, make one that is longer by ``step``.
+        step = min(width, shingle - width)
+        count = F.greatest(F.size("tokens") - step, F.lit(0))
+        lines = lines.withColumn("tokens", F.zip_with(F.slice("tokens", 1, count), F.slice("tokens", step + 1, count),
+                                                      lambda a, b: F.xxhash64(a, b)))
+        width += step
+    return lines.withColumn("tokens", F.when(F.size("tokens") == 0, F.array(F.xxhash64("text"))).otherwise(F.col("tokens")))
+
+
+def frequency_class(token: Column) -> Column:
+    return token.bitwiseAND(F.lit(FREQUENCY_CLASSES - 1)).cast("int")
+
+
+def token_rarity(lines: DataFrame, shingle: int) -> Column:
+    """A constant array: for each hash class the logarithm of how many tokens of all lines fall into it."""
+    counts = (with_tokens(lines, shingle).select(F.explode("tokens").alias("token"))
+              .groupBy(frequency_class(F.col("token")).alias("class")).agg(F.count(F.lit(1)).alias("n")))
+    rarity = ["0"] * FREQUENCY_CLASSES
+    for row in counts.select("class", F.floor(F.log2("n") * 3).alias("rarity")).collect():
+        rarity[row["class"]] = str(row["rarity"])
+    return F.split(F.lit(",".join(rarity)), ",").cast("array<long>")
+
+
+def least_overlap(n: Column, m: Column, percent: int) -> Column:
+    """The tokens that sets of these sizes must share to be ``percent`` similar."""
+    return F.ceil((n + m) * percent / F.lit(100.0 + percent) - F.lit(1e-6))
+
+
+def describe_lines(lines: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``id, key, size, low, high, prefix``: the set's size, its least and greatest hash, and its rarest tokens."""
+    rarity = token_rarity(lines, shingle)
+    size = F.size("tokens")
+    order = F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, frequency_class(t)), 55).bitwiseOR(F.shiftrightunsigned(t, 9)))
+    needed = F.ceil(size * percent / F.lit(100.0) - F.lit(1e-6)).cast("int")
+    return (with_tokens(lines, shingle)
+            .select("id", F.xxhash64("text").alias("key"), F.array_distinct("tokens").alias("tokens"))
+            .select("id", "key", size.alias("size"), F.array_min("tokens").alias("low"), F.array_max("tokens").alias("high"),
+                    F.slice(F.sort_array(order), F.lit(1), size - needed + 1).alias("prefix")))
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """``rows``, which are checkpointed, marked for broadcast where they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def linked(pairs: DataFrame, lines: DataFrame, firsts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs of keys (``a``, ``b``) whose lines are ``percent`` similar, by intersecting their sets."""
+    pairs = pairs.checkpoint()
+    keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    wanted = sized(firsts.join(keys, "key").select("id", "key").checkpoint())
+    sets = (with_tokens(lines.join(wanted, "id").filter(F.xxhash64("text") == F.col("key")), shingle)
+            .select("key", F.array_distinct("tokens").alias("tokens")))
+    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a")
+            .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b")
+            .select("a", "b", (F.size("x") + F.size("y")).alias("total"), F.size(F.array_intersect("x", "y")).alias("common")))
+    return both.filter(100 * F.col("common") >= percent * (F.col("total") - F.col("common"))).select("a", "b").distinct()
+
+
+def similar_lines(lines: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``id, group`` per line: lines of one group are linked by similarity, directly or through others."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    described = describe_lines(lines, shingle, percent).checkpoint()
+    firsts = described.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
+                                          F.min("low").alias("low"), F.min("high").alias("high")).checkpoint()
+
+    # Near copies nearly always share their least or greatest hash: link them to the most copied line that has it.
+    hashes = firsts.select("key", "copies", F.explode(F.array("low", "high")).alias("hash"))
+    centres = (hashes.groupBy("hash").agg(F.max("copies").alias("copies"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+               .join(hashes, ["hash", "copies"]).groupBy("hash").agg(F.min("key").alias("b")))
+    near = hashes.join(centres, "hash").filter("key != b").select(F.col("key").alias("a"), "b").distinct()
+    links = linked(near, lines, firsts, shingle, percent).checkpoint()
+    labels = connected_components(links).withColumnRenamed("node", "key").checkpoint()
+
+    # Lines that share a rare token but no component yet; a token's largest component needn't meet itself.
+    postings = (described.join(labels, "key", "left")
+                .select("key", "size", F.coalesce("component", "key").alias("component"), F.posexplode("prefix").alias("position", "token")))
+    mixed = sized(postings.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+                  .filter("least != greatest").select("token").checkpoint())
+    shared = postings.join(mixed, "token").dropDuplicates(["token", "key"]).checkpoint()
+    sizes = shared.groupBy("token", "component").agg(F.count(F.lit(1)).alias("n"))
+    largest = (sizes.withColumn("rank", F.row_number().over(Window.partitionBy("token").orderBy(F.desc("n"), "component")))
+               .filter("rank = 1").select("token", "component"))
+    x, y = shared.join(largest, ["token", "component"], "left_anti").alias("x"), shared.alias("y")
+    rest = F.least(F.col("x.size") - F.col("x.position"), F.col("y.size") - F.col("y.position"))
+    needed = least_overlap(F.col("x.size"), F.col("y.size"), percent)
+    missed = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component")) & (rest >= needed))
+              .select(F.greatest("x.key", "y.key").alias("a"), F.least("x.key", "y.key").alias("b")).distinct())
+    more = linked(missed, lines, firsts, shingle, percent)
+
+    groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "key")
+    return described.select("id", "key").join(groups, "key", "left").select("id", F.coalesce("component", "key").alias("group"))
 
 
 def later_lines(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, removed``: the numbers (from 0) of each document's lines that repeat an earlier line.
 
     Lines link when their sets of ``shingle``-word sequences are ``percent``
-    similar (a shorter line is one sequence); case (A-Z) and spacing don't
-    matter.  Of each group of linked lines the first stays, by ``doc_id`` and
-    then by place in the text.  Lines without words never go.
+    similar (a shorter line is one sequence); case and spacing don't matter.  Of
+    each group of linked lines the first stays, by ``doc_id`` and then by place
+    in the text.  Lines without words never go.  Lines and sequences are told
+    apart by 64-bit hashes.
     """
+    groups = similar_lines(numbered_lines(docs), shingle, percent).checkpoint()
+    first = groups.groupBy("group").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first != last")
+    later = groups.join(first, "group").filter("id != first").select("id").distinct()
     room = F.lit(LINE_ROOM).cast("decimal(10,0)")
-    lines = (docs.filter(F.col("doc_id").isNotNull())
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select((F.col("doc_id").cast("decimal(20,0)") * room + F.col("line")).cast("decimal(38,0)").alias("id"), "text"))
-    later = similar_groups(lines, Measure(shingle, percent, fold_case=True)).filter("id != component").select("id").distinct()
     number = F.pmod("id", room)
     return (later.select(((F.col("id") - number) / room).cast("long").alias("doc_id"), number.cast("int").alias("line"))
             .groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
