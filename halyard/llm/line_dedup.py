@@ -9,6 +9,9 @@ produces all its pairs: only lines that are still apart are compared by their pr
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,32 +27,34 @@ BROADCAST_ROWS = 1_000_000
 
 
 def numbered_lines(docs: DataFrame) -> DataFrame:
-    """``id, text`` of every line with a word; lower case, words one space apart."""
-    line = F.trim(F.lower("line"))
-    uneven = F.lit(False)
-    for space in ("  ", "\t", "\r", "\f", "\v"):
-        uneven = uneven | F.col("text").contains(space)
+    """``id, text`` of every line, in lower case and with blanks for other white space."""
+    text, others = F.lower("text"), "\t\r\f\v"
+    odd = reduce(or_, (F.col("text").contains(space) for space in others))
+    blanks = F.when(odd, F.translate(text, others, " " * len(others))).otherwise(text)
+    number = F.col("doc_id").cast("decimal(20,0)") * F.lit(LINE_ROOM).cast("decimal(10,0)") + F.col("number")
     return (docs.filter(F.col("doc_id").isNotNull())
-            .select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-            .select("doc_id", "number", line.alias("text"))
-            .withColumn("text", F.when(uneven, F.trim(F.regexp_replace("text", r"\s+", " "))).otherwise(F.col("text")))
-            .filter("text != ''")
-            .select((F.col("doc_id").cast("decimal(20,0)") * F.lit(LINE_ROOM).cast("decimal(10,0)") + F.col("number"))
-                    .cast("decimal(38,0)").alias("id"), "text"))
+            .select("doc_id", F.posexplode(F.split(blanks, "\n")).alias("number", "text"))
+            .select(number.cast("decimal(38,0)").alias("id"), "text"))
 
 
 def with_tokens(lines: DataFrame, shingle: int) -> DataFrame:
-    """Add ``tokens``: a hash of each run of ``shingle`` words, or of the whole of a shorter line."""
-    lines = lines.withColumn("tokens", F.transform(F.split("text", " "), lambda word: F.xxhash64(word)))
+    """``id, key, tokens`` of each line; without words ``key`` is null.
+
+    ``key`` is a hash of all words; ``tokens`` has one for each run of ``shingle``
+    words, or the key where a line is shorter.
+    """
+    words = F.array_remove(F.split("text", " "), "")
+    lines = lines.select("id", F.transform(words, lambda word: F.xxhash64(word)).alias("tokens"))
+    lines = lines.select("id", F.when(F.size("tokens") > 0, F.xxhash64("tokens")).alias("key"), "tokens")
     width = 1
     while width < shingle:
         # Two overlapping runs, ``step`` words apart, make one that is longer by ``step``.
         step = min(width, shingle - width)
         count = F.greatest(F.size("tokens") - step, F.lit(0))
-        lines = lines.withColumn("tokens", F.zip_with(F.slice("tokens", 1, count), F.slice("tokens", step + 1, count),
-                                                      lambda a, b: F.xxhash64(a, b)))
+        runs = F.zip_with(F.slice("tokens", F.lit(1), count), F.slice("tokens", F.lit(step + 1), count), lambda a, b: F.xxhash64(a, b))
+        lines = lines.select("id", "key", runs.alias("tokens"))
         width += step
-    return lines.withColumn("tokens", F.when(F.size("tokens") == 0, F.array(F.xxhash64("text"))).otherwise(F.col("tokens")))
+    return lines.select("id", "key", F.when(F.size("tokens") == 0, F.array_compact(F.array("key"))).otherwise(F.col("tokens")).alias("tokens"))
 
 
 def frequency_class(token: Column) -> Column:
@@ -58,11 +63,13 @@ def frequency_class(token: Column) -> Column:
 
 def token_rarity(lines: DataFrame, shingle: int) -> Column:
     """A constant array: for each hash class the logarithm of how many tokens of all lines fall into it."""
-    counts = (with_tokens(lines, shingle).select(F.explode("tokens").alias("token"))
+    # The outer form: a plain explode adds a filter that computes all tokens again.
+    counts = (with_tokens(lines, shingle).select(F.explode_outer("tokens").alias("token"))
               .groupBy(frequency_class(F.col("token")).alias("class")).agg(F.count(F.lit(1)).alias("n")))
     rarity = ["0"] * FREQUENCY_CLASSES
     for row in counts.select("class", F.floor(F.log2("n") * 3).alias("rarity")).collect():
-        rarity[row["class"]] = str(row["rarity"])
+        if row["class"] is not None:
+            rarity[row["class"]] = str(row["rarity"])
     return F.split(F.lit(",".join(rarity)), ",").cast("array<long>")
 
 
@@ -78,7 +85,7 @@ def describe_lines(lines: DataFrame, shingle: int, percent: int) -> DataFrame:
     order = F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, frequency_class(t)), 55).bitwiseOR(F.shiftrightunsigned(t, 9)))
     needed = F.ceil(size * percent / F.lit(100.0) - F.lit(1e-6)).cast("int")
     return (with_tokens(lines, shingle)
-            .select("id", F.xxhash64("text").alias("key"), F.array_distinct("tokens").alias("tokens"))
+            .select("id", "key", F.array_distinct("tokens").alias("tokens"))
             .select("id", "key", size.alias("size"), F.array_min("tokens").alias("low"), F.array_max("tokens").alias("high"),
                     F.slice(F.sort_array(order), F.lit(1), size - needed + 1).alias("prefix")))
 
@@ -93,7 +100,7 @@ def linked(pairs: DataFrame, lines: DataFrame, firsts: DataFrame, shingle: int,
     pairs = pairs.checkpoint()
     keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     wanted = sized(firsts.join(keys, "key").select("id", "key").checkpoint())
-    sets = (with_tokens(lines.join(wanted, "id").filter(F.xxhash64("text") == F.col("key")), shingle)
+    sets = (with_tokens(lines.join(wanted.select("id"), "id", "left_semi"), shingle)
             .select("key", F.array_distinct("tokens").alias("tokens")))
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b")
@@ -104,7 +111,7 @@ def linked(pairs: DataFrame, lines: DataFrame, firsts: DataFrame, shingle: int,
 def similar_lines(lines: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``id, group`` per line: lines of one group are linked by similarity, directly or through others."""
     ensure_checkpoint_dir(lines.sparkSession)
-    described = describe_lines(lines, shingle, percent).checkpoint()
+    described = describe_lines(lines, shingle, percent).checkpoint().filter("key is not null")
     firsts = described.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
                                           F.min("low").alias("low"), F.min("high").alias("high")).checkpoint()
 
