@@ -142,3 +142,22 @@ def test_source_native_id_is_kept_by_its_first_key(spark, sf_small):
     rows = {(r.row_number, r.hypervisor_key): r.error_code for r in load.Load(est).typed("hypervisors").collect()}
     assert rows[(2, "hv-new-a")] is None and rows[(4, "hv-new-a")] is None
     assert rows[(3, "hv-new-b")] == "DATABASE_REJECTED"
+
+
+def test_rooms_and_rows_merge_parents_first(spark, sf_small):
+    t0 = dt.datetime(2026, 6, 1)
+    site = spark.read.parquet(f"{sf_small}/dc_sites.parquet").first().site_key
+    # Made-up files: a room given three times, last with a bad status, a room of an
+    # unknown site, and rows of a room that only these files name and of none at all.
+    rooms = (f"{site},room-x,First,1,active\n{site},room-x,Second,,active\n{site},room-x,Third,3,no-such-status\n"
+             "nowhere,room-y,Lost,1,active\n")
+    rows = f"{site},room-x,row-1,Row one\n{site},room-x,row-1,Row one again\n{site},room-z,row-2,Lost\n"
+    run = load.Load(_estate(spark, sf_small, [
+        (1, "inventory/incoming/rows_1.csv", t0, 0, TEMPLATES["rows"] + "\n" + rows),
+        (2, "inventory/incoming/rooms_1.csv", t0 + dt.timedelta(hours=1), 0, TEMPLATES["rooms"] + "\n" + rooms)]))
+    merged = run.rooms().filter("room_key in ('room-x', 'room-y')").select("site_key", "room_key", "name", "floor", "status")
+    assert [tuple(r) for r in merged.collect()] == [(site, "room-x", "Second", None, "active")]
+    merged = run.data_center_rows().filter("row_key in ('row-1', 'row-2') and room_key in ('room-x', 'room-z')")
+    assert [(r.site_key, r.room_key, r.row_key, r.name) for r in merged.collect()] == [(site, "room-x", "row-1", "Row one again")]
+    refused = {(r.row_number, r.error_code) for r in run.typed("rows").filter("error_code is not null").collect()}
+    assert refused == {(4, "UNKNOWN_PARENT")}
