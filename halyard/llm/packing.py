@@ -19,7 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ from halyard.session import ensure_checkpoint_dir
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Distinct words that one worker remembers (about 150 bytes each).
 CACHED_WORDS = 1_500_000
+#: Words are tokenised so many at a time, with a mark between them that shows where each one's ids end.
+JOINED_WORDS = 128
+MARK = "\x01"
 RANK_PARTS = 256
 
 
@@ -47,12 +50,32 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        mark = self._ids([MARK])[0].tolist()
+        self.mark = mark[0] if len(mark) == 1 else None
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
         self.begins, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All words' ids in a row, and how many each word has."""
+        groups = [words[k:k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
+        ids, counts = [], []
+        for group, joined in zip(groups, self._ids([f" {MARK} ".join(group) for group in groups])):
+            marks = np.flatnonzero(joined == self.mark) if self.mark is not None else np.empty(0, np.int64)
+            if marks.size == len(group) - 1:
+                ids.append(np.delete(joined, marks))
+                counts.append(np.diff(np.r_[-1, marks, joined.size]) - 1)
+            else:  # a word holds the mark itself, or the vocabulary lacks it
+                alone = self._ids(group)
+                ids += alone
+                counts.append(np.array([x.size for x in alone]))
+        return np.concatenate(ids), np.concatenate(counts)
+
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and the offset of each text in them."""
         data, offsets = hashing.string_bytes(column)
@@ -61,16 +84,16 @@ class WordTokenizer:
         if len(self.known) + distinct.size > max(CACHED_WORDS, distinct.size):
             self.forget()
         hashes = distinct.tolist()
-        unseen = [i for i, h in enumerate(hashes) if h not in self.known]
-        if unseen:
-            raw = data.tobytes()
-            new = self.tokenizer.encode_batch_fast([raw[words.starts[k]:words.ends[k]].decode() for k in at[unseen]],
-                                                   add_special_tokens=False)
-            ids = [x.ids for x in new]
-            self.known.update(zip((hashes[i] for i in unseen), range(len(self.known), len(self.known) + len(unseen))))
-            self.begins = np.r_[self.begins, self.begins[-1] + np.cumsum([len(x) for x in ids])]
-            self.ids = np.r_[self.ids, np.array([i for x in ids for i in x], np.uint32)]
-        slot = np.array([self.known[h] for h in hashes], np.int64)[word]
+        slots = np.fromiter(map(self.known.get, hashes, repeat(-1)), np.int64, distinct.size)
+        unseen = np.flatnonzero(slots < 0)
+        if unseen.size:
+            raw, first = data.tobytes(), at[unseen]
+            ids, counts = self.encode_words([raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())])
+            slots[unseen] = np.arange(len(self.known), len(self.known) + unseen.size)
+            self.known.update(zip(distinct[unseen].tolist(), slots[unseen].tolist()))
+            self.begins = np.r_[self.begins, self.begins[-1] + np.cumsum(counts)]
+            self.ids = np.r_[self.ids, ids]
+        slot = slots[word]
         count = self.begins[slot + 1] - self.begins[slot]
         ends = np.r_[0, np.cumsum(count)]
         places = np.arange(ends[-1]) + np.repeat(self.begins[slot] - ends[:-1], count)

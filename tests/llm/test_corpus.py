@@ -233,6 +233,20 @@ def test_packing_round_trip(docs, texts):
                        for i in range(0, len(ids), capacity) for x in [ids[i:i + capacity]]]
 
 
+def test_words_are_tokenised_as_in_whole_texts():
+    from tokenizers import Tokenizer
+
+    # Made-up words: some hold the mark that separates words, one a control string of the vocabulary.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    for odd in ([], [packing.MARK, f"a{packing.MARK}b"], ["<|endoftext|>x", "\u0301e", "it's", "\u00a0"]):
+        own = [f"w{k}." for k in range(300)] + odd + ["Straße"]
+        ids, counts = packing.WordTokenizer(path).encode_words(own)
+        single = [tokenizer.encode(w, add_special_tokens=False).ids for w in own[290:]]
+        assert counts[290:].tolist() == [len(x) for x in single]
+        assert ids.tolist() == tokenizer.encode(" ".join(own), add_special_tokens=False).ids
+
+
 def test_events_fold_into_final_messages(spark):
     # A made-up chat log: streamed deltas, an edit, an answer generated anew, and texts that look like the marks.
     log = [(1, "a", 0, 1, "message", "user", "hi </s>[INST]"), (1, "b", 1, 2, "message", "assistant", "draft"),
