@@ -2,7 +2,7 @@
 
 A line that many different documents of one host carry is page furniture, not
 content.  Normalised lines are hashed, distinct texts are counted per host and
-line, lines above the limit are marked for removal, and a document that loses
+line, lines that reach the limit are marked for removal, and a document that loses
 most of its words with them is rejected.
 """
 
@@ -94,13 +94,12 @@ def measure_texts(docs: DataFrame, keep: list[str]) -> DataFrame:
     return kept.mapInArrow(measure, f"{fields}, {MEASURES}")
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", max_share: float = 0.01, min_documents: int = 20,
-                        min_kept_share: float = 0.5) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: int = 20, min_kept_share: float = 0.5) -> DataFrame:
     """Measures and verdict per input row, with the lines to remove.
 
     A line is common when at least ``min_documents`` distinct texts of its host
-    carry it and they are more than ``max_share`` of the host's distinct texts;
-    exact copies count once, so copying a document doesn't condemn its lines.
+    carry it, however large the host; exact copies count once, so copying a
+    document doesn't condemn its lines.
     ``common_lines`` holds the numbers (from 0) of the lines to remove and
     ``n_common_words`` their words.  A document is kept when the base rules
     pass and at least ``min_kept_share`` of its words are left.  Null texts
@@ -112,13 +111,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", max_share: float
     measured = measure_texts(named, ["doc_id", "host", "text_key"]).checkpoint()
     page = ["host", "text_key"]
     pages = measured.groupBy(*page).agg(F.first(F.arrays_zip("line_numbers", "line_hashes", "line_words")).alias("lines"))
-    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     carried = pages.select("host", F.explode(F.array_distinct(F.col("lines.line_hashes"))).alias("line"))
     common = (carried.groupBy("host", "line").agg(F.count(F.lit(1)).alias("carriers"))
-              .filter(F.col("carriers") >= min_documents).alias("c")
-              .join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
-              .filter(F.col("carriers") > max_share * F.col("texts"))
-              .select(F.col("c.host").alias("common_host"), F.col("line").alias("common_line")))
+              .filter(F.col("carriers") >= min_documents)
+              .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
     losses = (pages.select(*page, F.explode("lines").alias("line"))
               .join(common, F.col("host").eqNullSafe(F.col("common_host"))
                     & (F.col("line.line_hashes") == F.col("common_line")))

@@ -168,6 +168,16 @@ def test_common_lines_condemn_documents_without_other_words(spark):
     assert got[2].kept and got[100].kept and not got[99].kept and not got[99].base_failed
 
 
+def test_common_lines_are_judged_alike_in_large_hosts(spark):
+    # Made-up pages: 25 of 3000 consist mostly of the same footer; one text with a line of its own is copied 30 times.
+    footer = " ".join(f"footer{i}" for i in range(40))
+    body = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
+    rows = [(k, f"{body(k, 5)}\n{footer}" if k < 25 else body(k, 25), "host") for k in range(3000)] + [(k, body("copy", 25), "host") for k in range(3000, 3030)]
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(got[k].common_lines == [1] and not got[k].kept for k in range(25))
+    assert all(got[k].common_lines == [] and got[k].kept for k in range(25, 3030))
+
+
 def test_languages_of_held_out_texts(spark):
     # Invented languages that differ in their syllables.
     draw = random.Random(2)
