@@ -5,8 +5,9 @@ each pair of languages, then tell the closely related languages of that family
 apart.  Families are told apart in the same way.  The features are hashed
 three-byte sequences of the folded text.
 
-The model is fitted on a bounded sample: up to about ``per_language`` labelled
-texts of each language, drawn by a hash, so its cost doesn't grow with the corpus.
+The model is fitted on a bounded sample: up to about ``per_language`` distinct
+labelled texts of each language, drawn by a hash, so its cost grows neither with
+the corpus nor with the copies in it.
 """
 
 from __future__ import annotations
@@ -128,17 +129,26 @@ class LanguageModel:
         return names, score
 
 
+def draw_labelled(docs: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame | None:
+    """``lang, text``: about ``per_language`` distinct labelled texts of each language; None where there are none."""
+    labelled = (docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
+                .select("lang", "text", F.xxhash64("text", F.lit("sample")).alias("key")))
+    counts = {row["lang"]: row["count"] for row in labelled.select("lang", "key").distinct().groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
+    drawn = labelled.filter(F.pmod("key", F.lit(1_000_003)) <= share[F.col("lang")] * 1_000_003)
+    return drawn.dropDuplicates(["lang", "key"]).select("lang", "text")
+
+
 def train(docs: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel | None:
     """Fit a model on labelled texts (``text``, ``lang``); None where there are none.
 
-    About ``per_language`` texts of each language are used, however many there are.
+    About ``per_language`` distinct texts of each language are used, however many there are.
     """
-    labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    if not counts:
+    drawn = draw_labelled(docs, per_language)
+    if drawn is None:
         return None
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    drawn = labelled.filter(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_003)) <= share[F.col("lang")] * 1_000_003)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in hashing.slices(batches, "text", rows=256):

@@ -193,6 +193,13 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in language_id.predict(odd, None, ["doc_id"]).collect()} == {"und"}
 
 
+def test_copies_do_not_swell_the_training_sample(spark):
+    # Invented texts, each with 50 copies.
+    texts = spark.range(40).selectExpr("concat('text ', id) as text", "if(id < 30, 'en', 'de') as lang")
+    drawn = language_id.draw_labelled(texts.crossJoin(spark.range(50)), per_language=30).collect()
+    assert len(drawn) == len(set(drawn)) == 40
+
+
 def test_mix_meets_capped_targets(docs, texts):
     mix = mixing.mix_sources(docs, (3, 1, 2), 1.5, 2.0, keep=["doc_id", "source"]).select("kept.*", "size", "source_size", "target", "repeats").collect()
     sizes = Counter()
