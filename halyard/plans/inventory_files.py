@@ -17,6 +17,7 @@ the same run, so the result does not depend on how rows are batched.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -613,23 +614,29 @@ def serial_uniqueness_check(spark: SparkSession, root) -> DataFrame:
         F.lit("DATABASE_REJECTED").alias("error_code"))
 
 
-def refused_addresses(rows: pd.DataFrame) -> pd.DataFrame:
-    """One server's GPU rows that claim a PCI address while another of its GPUs holds it.
+def refused_addresses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """GPU rows that claim a PCI address while another GPU of their server holds it.
 
-    Whether a row is refused depends on all rows before it, so the rows are
-    replayed in order; a server has as many rows as its GPUs were reported.
+    Whether a row is refused depends on all rows of its server before it, so the
+    rows come sorted by server and order of receipt.  They are replayed as a
+    stream that keeps only the addresses of the current server's GPUs.
     """
+    server = None
     holder: dict[str, int] = {}
-    refused = []
-    for row in rows.sort_values(["received_at", "path", "row_number"]).itertuples(index=False):
-        address = row.pci_address
-        if address and holder.get(address, row.device_index) != row.device_index:
-            refused.append((row.file_id, row.row_number, row.server_key, row.device_index, address, holder[address]))
-            continue
-        holder = {a: index for a, index in holder.items() if index != row.device_index}
-        if address:
-            holder[address] = row.device_index
-    return pd.DataFrame(refused, columns=["file_id", "row_number", "server_key", "device_index", "pci_address", "holder_index"])
+    held: dict[int, str] = {}
+    for rows in batches:
+        refused = []
+        for row in rows.itertuples(index=False):
+            if row.server_key != server:
+                server, holder, held = row.server_key, {}, {}
+            address = row.pci_address
+            if address and holder.get(address, row.device_index) != row.device_index:
+                refused.append((row.file_id, row.row_number, server, row.device_index, address, holder[address]))
+                continue
+            holder.pop(held.pop(row.device_index, None), None)
+            if address:
+                holder[address], held[row.device_index] = row.device_index, address
+        yield pd.DataFrame(refused, columns=["file_id", "row_number", "server_key", "device_index", "pci_address", "holder_index"])
 
 
 def gpu_address_check(spark: SparkSession, root) -> DataFrame:
@@ -637,9 +644,9 @@ def gpu_address_check(spark: SparkSession, root) -> DataFrame:
     valid = _load(spark, root).typed("server_gpus").filter(F.col("error_code").isNull())
     rows = valid.select("file_id", "path", "received_at", F.col("row_number").cast("int").alias("row_number"), "server_key",
                         F.col("device_index").cast("int").alias("device_index"), F.trim("pci_address").alias("pci_address"))
-    return (rows.groupBy("server_key")
-            .applyInPandas(refused_addresses, "file_id long, row_number int, server_key string, device_index int, "
-                                              "pci_address string, holder_index int")
+    return (rows.repartition("server_key").sortWithinPartitions("server_key", "received_at", "path", "row_number")
+            .mapInPandas(refused_addresses, "file_id long, row_number int, server_key string, device_index int, "
+                                            "pci_address string, holder_index int")
             .withColumn("error_code", F.lit("DATABASE_REJECTED")))
 
 

@@ -6,6 +6,7 @@ import hashlib
 import io
 from pathlib import PurePosixPath
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -130,6 +131,24 @@ def test_gpu_address_is_refused_while_another_slot_holds_it(spark, sf_small):
     assert [(r.device_index, r.pci_address, r.holder_index) for r in refused] == [(1, "0000:17:00.0", 0)]
 
 
+def test_gpu_addresses_are_followed_across_batches():
+    # Made-up reports: GPU 1 of server a is refused until GPU 0 moves away; server b starts afresh.
+    reports = [("a", 0, "p"), ("a", 1, "p"), ("a", 0, "q"), ("a", 1, "p"), ("a", 0, "p"), ("b", 2, "p"), ("b", 2, None), ("b", 3, "p")]
+    taken = []
+
+    def batches():
+        for number, (server, device, address) in enumerate(reports):
+            taken.append(number)
+            yield pd.DataFrame([(7, number, server, device, address)],
+                               columns=["file_id", "row_number", "server_key", "device_index", "pci_address"])
+
+    found = []
+    for number, refused in enumerate(load.refused_addresses(batches())):
+        assert len(taken) == number + 1
+        found += refused[["row_number", "holder_index"]].values.tolist()
+    assert found == [[1, 0], [4, 1]]
+
+
 def test_source_native_id_is_kept_by_its_first_key(spark, sf_small):
     t0 = dt.datetime(2026, 6, 1)
     header = TEMPLATES["hypervisors"] + "\n"
