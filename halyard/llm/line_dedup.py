@@ -2,47 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.llm.similarity import Measure, similar_groups
 
 #: Lines of one document that an id has room for.
 LINE_ROOM = 2**31
+#: Bits of a text's hash that fit into an id beside its ``doc_id`` and line.
+KEY_BITS = 31
+
+
+def row_key(bits: int = 62) -> Column:
+    """A number for each ``doc_id`` and ``text``, in the order of ``doc_id``; rows without an id come last.
+
+    Rows that share an id are told apart by ``bits`` bits of their text's hash,
+    rows without one by 63 bits more.  Equal rows share a key.
+    """
+    nameless = F.shiftrightunsigned(F.xxhash64("text", F.lit("key")), 1) + F.lit(str(2**63)).cast("decimal(19,0)")
+    doc = F.coalesce(F.col("doc_id").cast("decimal(20,0)"), nameless.cast("decimal(20,0)"))
+    own = F.shiftrightunsigned(F.xxhash64("text"), 64 - bits)
+    return (doc * F.lit(str(2**bits)).cast("decimal(19,0)") + own).cast("decimal(38,0)")
 
 
 def later_lines(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, removed``: the numbers (from 0) of each document's lines that repeat an earlier line.
+    """``key, removed``: the numbers (from 0) of each document's lines that repeat an earlier line.
 
     Lines link when their sets of ``shingle``-word sequences are ``percent``
     similar (a shorter line is one sequence); case (A-Z) and spacing don't
     matter.  Of each group of linked lines the first stays, by ``doc_id`` and
-    then by place in the text.  Lines without words never go.
+    then by place in the text.  Lines without words never go.  ``key`` is the
+    document's ``row_key`` of ``KEY_BITS`` bits.
     """
     room = F.lit(LINE_ROOM).cast("decimal(10,0)")
-    lines = (docs.filter(F.col("doc_id").isNotNull())
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .select((F.col("doc_id").cast("decimal(20,0)") * room + F.col("line")).cast("decimal(38,0)").alias("id"), "text"))
+    lines = (docs.select(row_key(KEY_BITS).alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
+             .select((F.col("key") * room + F.col("line")).cast("decimal(38,0)").alias("id"), "text"))
     later = similar_groups(lines, Measure(shingle, percent, fold_case=True)).filter("id != component").select("id").distinct()
     number = F.pmod("id", room)
-    return (later.select(((F.col("id") - number) / room).cast("long").alias("doc_id"), number.cast("int").alias("line"))
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("removed")))
+    return (later.select(((F.col("id") - number) / room).cast("decimal(38,0)").alias("key"), number.cast("int").alias("line"))
+            .groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("removed")))
 
 
 def without_later_lines(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with lines that repeat an earlier line cut out of ``text``, as ``row, text, n_lines, removed``.
 
     ``row`` holds all columns as they came.  A null text stays null.  Rows that
-    share a ``doc_id`` are one document; rows without one are left as they are.
+    share ``doc_id`` and text are one document, so none of them loses its lines to another.
     """
-    later = later_lines(docs, shingle, percent).withColumnRenamed("doc_id", "later_id")
+    later = later_lines(docs, shingle, percent).withColumnRenamed("key", "later_key")
     lines = F.split("row.text", "\n")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     text = F.when(F.size(removed) == 0, F.col("row.text")).otherwise(
         F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
-    return (docs.select(F.struct("*").alias("row"))
-            .join(later, F.col("row.doc_id") == F.col("later_id"), "left")
+    return (docs.select(F.struct("*").alias("row"), row_key(KEY_BITS).alias("own_key"))
+            .join(later, F.col("own_key") == F.col("later_key"), "left")
             .select("row", text.alias("text"), F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"), removed.alias("removed")))
 
 

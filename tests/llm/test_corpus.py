@@ -287,6 +287,22 @@ def test_empty_tables(spark, empty):
     assert language_id.train(empty) is None
 
 
+def test_pipeline_keeps_different_texts_that_share_an_id(spark):
+    import corpus_pipeline
+
+    # Made-up texts: three share an id, two have none, one of them twice; "menu" repeats in the second text of id 7 only.
+    prose = lambda name: " ".join(f"{name}{i}" for i in range(20))
+    rows = [(1, prose("menu")), (7, f"{prose('a')}\n{prose('b')}"), (7, f"{prose('menu')}\n{prose('c')}"), (7, prose("d")),
+            (-3, prose("g")), (None, prose("e")), (None, prose("e")), (None, prose("f")), (2**63 - 1, prose("f"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = corpus_pipeline.drop_repeated_lines(spark, docs, "").cache()
+    want = {(1, prose("menu")), (7, f"{prose('a')}\n{prose('b')}"), (7, prose("c")), (7, prose("d")), (-3, prose("g")),
+            (None, prose("e")), (2**63 - 1, prose("f"))}
+    assert {tuple(r) for r in cut.filter("text != ''").collect()} == want
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_near_duplicate(spark, docs, "").collect()]
+    assert len(kept) == 7 and sum(r[0] == 7 for r in kept) == 3 and sum(r[0] is None for r in kept) == 1
+
+
 def test_pipeline_stages_keep_columns_and_take_odd_rows(spark, docs, empty):
     import corpus_pipeline
 
