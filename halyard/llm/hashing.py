@@ -5,6 +5,9 @@ hash of any stretch ``[a, b)`` is ``(c[b] - c[a]) * base**-a`` modulo 2**64, so
 whole column is hashed by a handful of numpy operations and no text becomes a
 Python object.  Values are drawn at random once per byte, with fixed seeds, so
 every task and every rerun computes the same hashes.
+
+Modulo 2**64, long strings of a regular pattern can collide, so byte strings
+longer than ``DIGEST_ABOVE`` get an ordinary digest instead.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
+DIGEST_ABOVE = 48
 SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
@@ -58,6 +63,15 @@ def stretch_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64) * np.uint64(BASE))
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hash of each ``[start, end)`` of ``data``, whatever its pattern; ``fold_case`` lower-cases A-Z."""
+    hashes = stretch_hashes(prefix_sums((FOLDED_VALUES if fold_case else BYTE_VALUES)[data]), starts, ends)
+    for k in np.flatnonzero(ends - starts > DIGEST_ABOVE):
+        text = data[starts[k]:ends[k]].tobytes()
+        hashes[k] = xxhash.xxh3_64_intdigest(text.lower() if fold_case else text)
+    return hashes
+
+
 def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the offsets of its texts in them (null: empty)."""
     column = column.fill_null("")
@@ -109,8 +123,7 @@ def words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Wor
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    sums = prefix_sums((FOLDED_VALUES if fold_case else BYTE_VALUES)[data])
-    return Words(stretch_hashes(sums, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    return Words(byte_hashes(data, starts, ends, fold_case), starts, ends, np.searchsorted(starts, offsets))
 
 
 def window_starts(first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

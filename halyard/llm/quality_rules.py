@@ -57,10 +57,9 @@ def _measure(column: pa.Array) -> list[pa.Array]:
     filled = np.flatnonzero(np.diff(line_first) > 0)
     line_text = np.searchsorted(offsets, edges[filled], "right") - 1
     first_line = np.searchsorted(edges, offsets[:-1])
-    sums = hashing.prefix_sums(hashing.BYTE_VALUES[data])
     ends = edges[filled + 1]
     ends = ends - ((data[ends - 1] == ord("\n")) & (ends > edges[filled])) if filled.size else ends
-    exact = hashing.stretch_hashes(sums, edges[filled], ends)
+    exact = hashing.byte_hashes(data, edges[filled], ends)
     order = np.lexsort((exact, line_text))
     duplicate = np.r_[False, (exact[order][1:] == exact[order][:-1]) & (line_text[order][1:] == line_text[order][:-1])][:order.size]
 

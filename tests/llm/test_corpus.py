@@ -147,6 +147,21 @@ def test_later_lines(docs, texts):
         assert cut[k].text == (None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone))
 
 
+def test_words_of_a_regular_pattern_differ(spark):
+    # Two made-up words of 1024 letters, each the other's mirror image; simple polynomial hashes take them for one.
+    bits = [bin(k).count("1") % 2 for k in range(1024)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    docs = spark.createDataFrame([(1, one), (2, other), (3, f"{one}\n{other}"), (4, f"{one} {one}")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, 1, 90).collect()} == {1: 1, 2: 2, 3: 3, 4: 1}
+    rated = quality_rules.apply_quality_rules(docs.selectExpr("*", "'host' as source")).collect()
+    assert {r.n_dup_lines for r in rated} == {0}
+    marked = substring_dedup.repeated_passages(docs, 1)
+    assert {r.doc_id: r.n_removed for r in substring_dedup.removal_digests(marked).collect()} == {1: 0, 2: 0, 3: 2, 4: 2}
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = {r.doc_id: r.ids_crc32 for r in packing.pack_documents(docs.filter("doc_id < 3"), path).collect()}
+    assert ids[1] != ids[2]
+
+
 def test_quality_measures(docs, texts):
     got = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
     for k, t in texts.items():
