@@ -35,7 +35,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """``base**i`` and ``base**-i`` for ``i < n``."""
-    if _powers.get("up", np.empty(0)).size < n:
+    if "up" not in _powers or _powers["up"].size < n:
         size = max(n, SLICE_BYTES + 1)
         for name, base in (("up", BASE), ("down", pow(BASE, -1, 2**64))):
             column = np.full(size, base, np.uint64)

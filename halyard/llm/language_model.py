@@ -37,21 +37,37 @@ END = np.uint64(0x5851F42D4C957F2D)
 #: At most so many words are frequent enough to have their pairs split over partitions.
 SPLIT_WORDS = 1_000_000
 
+#: What followed a word in the training texts: how many different words 1, 2, ... times; how many of them
+#: have training counts 1, 2, ...; and the sum of the counts of the others.
+SUMMARY = 2 * DISCOUNTED + 1
+
 ANSWER = "block long, kind int, part int, first binary, second binary, tally array<double>"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compressed bytes of non-negative integers in the narrowest type, or of floating-point numbers."""
+    """Compressed bytes of non-negative integers in the narrowest type, or of floating-point numbers.
+
+    The lowest bytes of all values come first, then the next ones, which compresses best.
+    """
     if values.dtype.kind != "f":
         values = values.astype(np.min_scalar_type(int(values.max(initial=0))))
-    return values.dtype.char.encode() + values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    layers = np.ascontiguousarray(values).view(np.uint8).reshape(values.size, -1).T if values.size else values
+    return values.dtype.char.encode() + values.size.to_bytes(8, "little") + pa.compress(layers.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     """The values of ``pack``; integers come as ``kind``."""
-    size = int.from_bytes(data[1:9], "little")
-    values = np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), chr(data[0]))
-    return values if values.dtype.kind == "f" else values.astype(kind)
+    size, stored = int.from_bytes(data[1:9], "little"), np.dtype(chr(data[0]))
+    if not size:
+        return np.empty(0, kind)
+    layers = np.frombuffer(pa.decompress(data[9:], size * stored.itemsize, "zstd", asbytes=True), np.uint8)
+    values = np.ascontiguousarray(layers.reshape(stored.itemsize, size).T).view(stored).ravel()
+    return values if stored.kind == "f" else values.astype(kind)
+
+
+def ascending(values: np.ndarray) -> np.ndarray:
+    """The steps between ascending integers, which compress better; ``np.cumsum`` restores them."""
+    return np.diff(values, prepend=0)
 
 
 def good_turing(frequencies: np.ndarray) -> np.ndarray:
@@ -86,8 +102,19 @@ class Words:
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """Of words with these counts; all unknown words (count 0) are one class, which gets the freed mass."""
-        spare = self.freed or 1.0
-        return np.where(counts > 0, discounted(counts, self.kept), spare) / (self.total + spare - self.freed)
+        return np.where(counts > 0, discounted(counts, self.kept), self.spare) / self.size
+
+    def followers(self, summary: np.ndarray) -> np.ndarray:
+        """The summed probabilities of all words that a summary counts."""
+        return (summary[:, DISCOUNTED:-1] @ (np.arange(1, DISCOUNTED + 1) * self.kept) + summary[:, -1]) / self.size
+
+    @property
+    def spare(self) -> float:
+        return self.freed or 1.0
+
+    @property
+    def size(self) -> float:
+        return self.total + self.spare - self.freed
 
 
 def discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
@@ -140,7 +167,7 @@ def word_counts(blocks: DataFrame, parts: int) -> DataFrame:
         counts = np.bincount(places, np.concatenate([unpack(x) for x in table.column("counts").to_pylist()]), distinct.size).astype(np.int64)
         cuts = np.cumsum([len(x) for x in asked])[:-1]
         tally = [np.count_nonzero(counts), counts.sum(), *np.bincount(np.minimum(counts, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1]]
-        rows = [(block, 0, part, pack(x * parts + part), pack(counts[x]), None)
+        rows = [(block, 0, part, pack(ascending(x + (part << 32))), pack(counts[x]), None)
                 for block, x in zip(table.column("block").to_pylist(), np.split(places, cuts))]
         return answers([*rows, (None, 0, part, None, None, [float(x) for x in tally])])
 
@@ -169,7 +196,8 @@ class Block:
     @classmethod
     def read(cls, row: dict, replies: list[dict], parts: int, split_above: int) -> Block:
         replies = sorted((r for r in replies if r["kind"] == 0), key=lambda r: r["part"])
-        numbers, counts = (np.concatenate([unpack(r[x]) for r in replies]) for x in ("first", "second"))
+        numbers = np.concatenate([np.cumsum(unpack(r["first"])) for r in replies])
+        counts = np.concatenate([unpack(r["second"]) for r in replies])
         tokens, lengths = unpack(row["tokens"]), unpack(row["lengths"])
         starts = np.r_[0, np.cumsum(lengths)[:-1]]
         before = np.r_[0, tokens[:-1]]
@@ -193,15 +221,15 @@ class Block:
             yield int(self.part[start]), slice(start, stop), np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
 
 
-def pair_counts(blocks: DataFrame, replies: DataFrame, words: Words, parts: int, split_above: int) -> DataFrame:
-    """Answers of kind 1 for each block: ``first`` has its pairs' training counts, ``second`` a summary of what followed each first word.
+def pair_counts(blocks: DataFrame, replies: DataFrame, parts: int, split_above: int) -> DataFrame:
+    """Answers of kind 1 for each block: ``first`` has its pairs' training counts, ``second`` the ``SUMMARY`` of each first word.
 
-    A summary tells how many different words followed 1, 2, ... ``DISCOUNTED`` times
-    and the sum of the probabilities of all that followed.  Rows without a
-    block tally how many pairs have each count, or hold part of the summary of a
-    word whose pairs are split (kind 2, ``part`` being unused).
+    Rows without a block tally how many pairs have each count, or hold part of
+    the summary of a word whose pairs are split (kind 2, ``part`` being unused).
     """
 
+    columns = ["before", "totals", "fans", "words", "counts", "places", "seen"]
+
     def ask(left: pa.Table, right: pa.Table) -> pa.Table:
         rows = []
         for row in left.to_pylist():
@@ -209,17 +237,21 @@ def pair_counts(blocks: DataFrame, replies: DataFrame, words: Words, parts: int,
             used = np.repeat(np.array(row["learn"], bool), unpack(row["lengths"]))
             seen = np.bincount(block.pair_of_token[used], minlength=block.word.size)
             for part, own, first in block.asked():
-                before, word = block.before[own], block.word[own]
+                before = block.before[own]
+                words, places = np.unique(block.word[own], return_inverse=True)
                 rows.append((part, row["block"], *map(pack, (
-                    block.numbers[before[first]], block.counts[before[first]], np.diff(np.r_[first, before.size]),
-                    block.numbers[word], block.counts[word], seen[own]))))
-        names = ["part", "block", "before", "totals", "fans", "word", "counts", "seen"]
-        return pa.table([pa.array([r[k] for r in rows], pa.int32() if k == 0 else pa.int64() if k == 1 else pa.binary()) for k in range(8)], names=names)
+                    ascending(block.numbers[before[first]]), block.counts[before[first]], np.diff(np.r_[first, before.size]),
+                    ascending(block.numbers[words]), block.counts[words], places, seen[own]))))
+        return pa.table([pa.array([r[k] for r in rows], pa.int32() if k == 0 else pa.int64() if k == 1 else pa.binary())
+                         for k in range(len(columns) + 2)], names=["part", "block", *columns])
 
     def answer(table: pa.Table) -> pa.Table:
-        columns = {name: [unpack(x) for x in table.column(name).to_pylist()] for name in table.column_names[2:]}
-        sizes, groups = ([len(x) for x in columns[name]] for name in ("word", "before"))
-        before, totals, fans, word, counts, seen = (np.concatenate(x) for x in columns.values())
+        before, totals, fans, words_asked, counts, places, seen = ([unpack(x) for x in table.column(name).to_pylist()] for name in columns)
+        groups, sizes = [len(x) for x in before], [len(x) for x in seen]
+        word = np.concatenate([np.cumsum(x)[k] for x, k in zip(words_asked, places)])
+        counts = np.concatenate([x[k] for x, k in zip(counts, places)])
+        before = np.concatenate([np.cumsum(x) for x in before])
+        totals, fans, seen = map(np.concatenate, (totals, fans, seen))
         own = np.repeat(before, fans)
         order = np.lexsort((word, own))
         new = np.r_[True, (own[order][1:] != own[order][:-1]) | (word[order][1:] != word[order][:-1])]
@@ -232,11 +264,12 @@ def pair_counts(blocks: DataFrame, replies: DataFrame, words: Words, parts: int,
         followed = order[heads][sums > 0]
         sums = sums[sums > 0]
         context = np.searchsorted(known, own[followed])
-        summary = np.zeros((known.size, DISCOUNTED + 1))
-        low = sums <= DISCOUNTED
-        np.add.at(summary, (context[low], sums[low] - 1), 1)
-        summary[:, DISCOUNTED] = np.bincount(context, words.probability(counts[followed]), known.size)
-        rows = [(block, 1, part, pack(x), pack(summary[y].ravel()), None) for block, part, x, y in zip(
+        single, low = counts[followed], sums <= DISCOUNTED
+        rare = single <= DISCOUNTED
+        summary = np.bincount(
+            np.r_[context[low] * SUMMARY + sums[low] - 1, context * SUMMARY + np.where(rare, DISCOUNTED - 1 + single, SUMMARY - 1)],
+            np.r_[np.ones(np.count_nonzero(low)), np.where(rare, 1, single)], known.size * SUMMARY).astype(np.int64).reshape(-1, SUMMARY)
+        rows = [(block, 1, part, pack(x), pack(summary[y].T.ravel()), None) for block, part, x, y in zip(
             table.column("block").to_pylist(), table.column("part").to_pylist(),
             np.split(total, np.cumsum(sizes)[:-1]), np.split(place, np.cumsum(groups)[:-1]))]
         tally = np.bincount(np.minimum(sums, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:-1]
@@ -244,9 +277,8 @@ def pair_counts(blocks: DataFrame, replies: DataFrame, words: Words, parts: int,
         return answers([*rows, (None, 1, 0, None, None, tally.astype(float).tolist()),
                         *[(None, 2, 0, None, None, [float(known[k]), *summary[k]]) for k in split]])
 
-    columns = ["part int", "block long", *[f"{x} binary" for x in ("before", "totals", "fans", "word", "counts", "seen")]]
     requests = (blocks.select("block", "learn", "lengths", "tokens").groupBy("block")
-                .cogroup(replies.groupBy("block")).applyInArrow(ask, ", ".join(columns)))
+                .cogroup(replies.groupBy("block")).applyInArrow(ask, ", ".join(["part int", "block long", *[f"{x} binary" for x in columns]])))
     return requests.groupBy("part").applyInArrow(answer, ANSWER)
 
 
@@ -275,10 +307,10 @@ def score_texts(docs: DataFrame, learn: Column, part_entries: int = PART_ENTRIES
     split = split_above or max(part_entries, int(total) // SPLIT_WORDS)
     parts = n_tokens // part_entries + 1
     own_words = word_replies.filter("block is not null")
-    pair_replies = pair_counts(blocks, own_words, words, parts, split).checkpoint()
+    pair_replies = pair_counts(blocks, own_words, parts, split).checkpoint()
     kept = good_turing(added_tallies(pair_replies, 1, DISCOUNTED + 1))
     pieces = pair_replies.filter("block is null and kind = 2")
-    sums = pieces.groupBy(F.col("tally")[0]).agg(*[F.sum(F.col("tally")[k + 1]) for k in range(DISCOUNTED + 1)]).collect()
+    sums = pieces.groupBy(F.col("tally")[0]).agg(*[F.sum(F.col("tally")[k + 1]) for k in range(SUMMARY)]).collect()
     frequent = {int(row[0]): np.array(row[1:], float) for row in sums}
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -288,17 +320,17 @@ def score_texts(docs: DataFrame, learn: Column, part_entries: int = PART_ENTRIES
             replies = right.to_pylist()
             block = Block.read(row, replies, parts, split)
             by_part = {r["part"]: r for r in replies if r["kind"] == 1}
-            pairs, summary = np.zeros(block.word.size, np.int64), np.zeros((block.numbers.size, DISCOUNTED + 1))
+            pairs, summary = np.zeros(block.word.size, np.int64), np.zeros((block.numbers.size, SUMMARY))
             for part, own, first in block.asked():
                 pairs[own] = unpack(by_part[part]["first"])
-                summary[block.before[own][first]] = unpack(by_part[part]["second"]).reshape(-1, DISCOUNTED + 1)
+                summary[block.before[own][first]] = unpack(by_part[part]["second"]).reshape(SUMMARY, -1).T
             for k in np.flatnonzero(block.counts >= split):
                 summary[k] = frequent[int(block.numbers[k])]
             single = words.probability(block.counts)
-            freed = (summary[:, :-1] * np.arange(1, DISCOUNTED + 1) * (1 - kept)).sum(axis=1)
+            freed = summary[:, :DISCOUNTED] @ (np.arange(1, DISCOUNTED + 1) * (1 - kept))
             spare = np.where(freed > 0, freed, 1.0)
             size = block.counts + spare - freed
-            backoff = np.where(block.counts > 0, spare / size / (1 - summary[:, -1]), 1.0)
+            backoff = np.where(block.counts > 0, spare / size / (1 - words.followers(summary)), 1.0)
             chance = np.where(pairs > 0, discounted(pairs, kept) / size[block.before], backoff[block.before] * single[block.word])
             base = (block.counts + 0.5) / (words.total + 0.5 * (words.distinct + 1))
             add = lambda values: np.add.reduceat(values, block.starts)
