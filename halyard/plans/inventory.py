@@ -746,7 +746,9 @@ def business_service_catalog(spark: SparkSession, root) -> DataFrame:
     apps = estate(spark, root).app_catalog.filter(F.col("service_key").isNotNull())
     rows = apps.groupBy("service_key").agg(
         F.max("service_name").alias("service_name"),
-        F.max("service_criticality").alias("service_criticality"),
+        F.max(F.when(F.col("service_criticality").isNotNull(), F.struct(
+            (-criticality_rank("service_criticality")).alias("rank"), F.col("service_criticality").alias("name"))))["name"]
+        .alias("service_criticality"),
         F.max("service_tier").alias("service_tier"),
         F.count_distinct("application_key").alias("applications"),
         F.array_join(F.array_sort(F.collect_set("owner_key")), ", ").alias("owners"))

@@ -48,6 +48,10 @@ def prepare(spark: SparkSession) -> None:
     # JSON objects with a repeated key keep the last value, as common JSON
     # decoders do, instead of being treated as unreadable.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Streams look single keys up in their state and store only what changed.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 _LOCAL_ROOTS: dict[str, str] = {}

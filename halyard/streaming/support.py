@@ -5,7 +5,11 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,7 +51,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 # Bumped whenever a stream's stored layout or rules change, so old state is never resumed.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 
 def stream_home(spark: SparkSession, job: str, root: str) -> str:
@@ -60,6 +64,41 @@ def stream_home(spark: SparkSession, job: str, root: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{STATE_VERSION}/{job}-{tag}"
 
 
+def _first_rows(keys: Sequence[str], order: Sequence[str]):
+    """A function over Arrow batches that keeps the first row of each key by ``order``."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        table = table.take(pc.sort_indices(table, [(c, "ascending") for c in [*keys, *order]]))
+        ids = [pc.rank(table.column(k), "ascending", tiebreaker="dense") for k in keys]
+        changes = reduce(pc.or_, [pc.not_equal(i.slice(1), i.slice(0, len(i) - 1)) for i in ids])
+        yield from table.filter(pa.concat_arrays([pa.array([True]), changes])).to_batches()
+
+    return keep
+
+
+def once(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The stream's first row of each key, over all micro-batches and restarts.
+
+    Within a micro-batch the first by ``order`` counts; each task thins its rows
+    out before they are shuffled, so a key that is sent over and over stays small.
+    Which keys came before is kept in Spark's state store, keys only: a
+    micro-batch looks up its own keys and reads nothing else of the past.
+    """
+    keep = _first_rows(list(keys), list(order))
+    thinned = rows.mapInArrow(keep, rows.schema).repartition(*keys).mapInArrow(keep, rows.schema)
+    return thinned.dropDuplicates(list(keys))
+
+
+def sinks(**streams: DataFrame) -> DataFrame:
+    """Several streams of one source as one, so that they share a checkpoint; ``sink`` names where each row goes."""
+    named = [df.withColumn("sink", F.lit(name)) for name, df in streams.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
 def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch attempt to a new folder, then record it as committed.
 
@@ -72,8 +111,8 @@ def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{base}/batch_id={int(batch_id)}/attempt={attempt}")
-    commit = df.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
-    commit.write.mode("append").parquet(f"{base}/_commits")
+    commit = df.sparkSession.createDataFrame([(attempt,)], "attempt string")
+    commit.coalesce(1).write.mode("append").parquet(f"{base}/_commits/batch_id={int(batch_id)}")
 
 
 def committed(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame | None:
@@ -90,14 +129,6 @@ def committed(spark: SparkSession, base: str, schema: StructType | None = None)
     return rows.join(latest, ["batch_id", "attempt"], "inner").drop("attempt")
 
 
-def earlier_batches(spark: SparkSession, base: str, batch_id: int, schema: StructType) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty when there are none)."""
-    rows = committed(spark, base, schema)
-    if rows is None:
-        return spark.createDataFrame([], schema)
-    return rows.filter(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def all_batches(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
     """Rows of every committed batch."""
     rows = committed(spark, base, schema)
@@ -108,14 +139,13 @@ def all_batches(spark: SparkSession, base: str, schema: StructType | None = None
     return rows.drop("batch_id")
 
 
-def latest_batch(spark: SparkSession, base: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The rows of the newest committed batch before ``batch_id`` (for versioned state)."""
-    rows = committed(spark, base, schema)
-    if rows is None:
+def batch_before(spark: SparkSession, base: str, batch_id: int, schema: StructType) -> DataFrame:
+    """The rows of the batch just before ``batch_id``, read from its own folder alone (for versioned state)."""
+    before = f"batch_id={int(batch_id) - 1}"
+    if not exists(spark, f"{base}/_commits/{before}"):
         return spark.createDataFrame([], schema)
-    earlier = rows.filter(F.col("batch_id") < batch_id)
-    newest = earlier.agg(F.max("batch_id").alias("batch_id"))
-    return earlier.join(newest, "batch_id", "inner").drop("batch_id")
+    attempt = spark.read.parquet(f"{base}/_commits/{before}").agg(F.max("attempt")).first()[0]
+    return spark.read.schema(schema).parquet(f"{base}/{before}/attempt={attempt}")
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
