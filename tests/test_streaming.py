@@ -1,14 +1,17 @@
 """Streams split into micro-batches and restarted must end where the batch jobs do."""
 
+import json
 import os
 import shutil
+from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from halyard.plans import analytics, envelopes, findings, gateway, telemetry
-from halyard.streaming import jobs
+from halyard.streaming import jobs, support
 from tests.oracle import _norm, _sort_key
 
 STREAMED = {"raw_events": "received_at", "host_samples": "received_at", "asset_alerts": "opened_at"}
@@ -75,3 +78,25 @@ def test_rerun_repeats_nothing(spark, staged):
     first = rows(jobs.event_audit_stream(spark, target))
     again = rows(jobs.event_audit_stream(spark, target))
     assert first == again and len({r[0] for r in first}) == len(first)
+
+
+def test_streams_remember_keys_without_their_earlier_output(spark, tmp_path):
+    # Made-up bodies: "a" comes twice in the first file and again in the second.
+    ids = {"a": "0" * 31 + "a", "b": "0" * 31 + "b"}
+    folder = tmp_path / "tables" / "raw_events.parquet"
+    folder.mkdir(parents=True)
+
+    def land(name, *messages):
+        rows = [{"raw_id": n, "received_at": datetime(2026, 6, 1, 0, n, tzinfo=timezone.utc), "source_type": "api",
+                 "body": json.dumps({"source_system": "made-up", "message_id": ids[key], "asset_id": f"body {n}"})} for n, key in messages]
+        pq.write_table(pa.Table.from_pylist(rows), folder / name)
+
+    home = str(tmp_path / "home")
+    read = lambda: support.table_stream(spark, str(tmp_path / "tables"), "raw_events", 1)
+    land("1.parquet", (2, "a"), (1, "a"))
+    jobs.run_audit(spark, read(), home)
+    assert [r.asset_id for r in jobs.stored_ledger(spark, home).collect()] == ["body 1"]
+    os.rename(f"{home}/ledger", f"{home}/moved")
+    land("2.parquet", (3, "a"), (4, "b"))
+    jobs.run_audit(spark, read(), home)
+    assert [r.asset_id for r in jobs.stored_ledger(spark, home).collect()] == ["body 4"]
