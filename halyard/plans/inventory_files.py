@@ -17,7 +17,7 @@ the same run, so the result does not depend on how rows are batched.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
@@ -203,41 +203,22 @@ KEYS = {
 }
 
 
-def _first_holder_keeps(df: DataFrame, column: str, keys: list[str]) -> DataFrame:
-    """Reject valid rows whose ``column`` value an earlier row of another key already holds.
-
-    The holder is found with one aggregate per value (the earliest row by
-    file receipt, path and row number), so a value claimed by many rows is
-    reduced map-side.
-    """
-    key = F.to_json(F.struct(*keys))
-    claims = (df.filter(F.col("error_code").isNull() & F.col(column).isNotNull())
-              .select(column, F.struct("received_at", "path", "row_number", key.alias("k")).alias("h")))
-    first = claims.groupBy(column).agg(F.min("h").alias("_f")).select(column, F.col("_f.k").alias("_holder"))
-    joined = df.join(first, column, "left")
-    return _reject(joined, F.col("_holder").isNotNull() & (F.col("_holder") != key), column,
-                   "DATABASE_REJECTED").drop("_holder")
-
-
 def last_valid(df: DataFrame, keys: list[str]) -> DataFrame:
     """The last valid row per key, by file receipt, path and row number."""
     return newest_per_key(df.filter(F.col("error_code").isNull()), keys, list(ORDER))
 
 
 def _memo(method):
-    """Compute a merged snapshot once per run and checkpoint it.
+    """Compute a merged snapshot once per run and keep it.
 
-    Later merges read the checkpoint instead of re-deriving their parents,
+    Later merges read what was kept instead of re-deriving their parents,
     which keeps each plan small and lets a lost executor recompute one
     snapshot rather than the whole chain.
     """
     name = method.__name__
 
     def wrapper(self):
-        key = f"snapshot:{name}"
-        if key not in self._cache:
-            self._cache[key] = method(self).checkpoint()
-        return self._cache[key]
+        return self.keep(f"snapshots/{name}", lambda: method(self))
 
     wrapper.__name__ = name
     wrapper.__doc__ = method.__doc__
@@ -250,16 +231,32 @@ class Load:
     def __init__(self, est: Estate):
         self.est = est
         ensure_checkpoint_dir(est.spark)
-        # Parsed once and checkpointed: every merge below reads these rows,
-        # and the checkpoint also cuts the lineage back to the raw files.
-        self.files = inventory_files(est.landed_files).checkpoint()
-        self.rows = inventory_rows(self.files)
         self._cache: dict[str, DataFrame] = {}
+        # Parsed once and kept: every merge below reads these rows, and
+        # keeping them also cuts the lineage back to the raw files.
+        self.files = self.keep("files", self.file_verdicts)
+        self.rows = inventory_rows(self.files)
+
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The result of one step, computed at most once."""
+        if name not in self._cache:
+            self._cache[name] = build().checkpoint()
+        return self._cache[name]
+
+    def file_verdicts(self) -> DataFrame:
+        return inventory_files(self.est.landed_files)
+
+    def checked(self, entity: str) -> DataFrame:
+        """All rows of this load's files for one entity, typed, with their error."""
+        return self.keep(f"rows/{entity}", lambda: self._check_rows(entity, typed_rows(self.rows, entity)))
 
     def typed(self, entity: str) -> DataFrame:
-        if entity not in self._cache:
-            self._cache[entity] = self._check_rows(entity, typed_rows(self.rows, entity)).checkpoint()
-        return self._cache[entity]
+        """The rows that the merges draw from."""
+        return self.checked(entity)
+
+    def earlier(self, entity: str) -> DataFrame | None:
+        """The current row of each key from earlier loads, where there were any."""
+        return None
 
     # -- parents ---------------------------------------------------------
 
@@ -405,8 +402,6 @@ class Load:
             matches = self.rack_matches().select("site_key", "rack_key", "_matches")
             df = _reject(df.join(matches, ["site_key", "rack_key"], "left"),
                          F.col("rack_key").isNotNull() & (F.col("_matches") > 1), "rack_key", "AMBIGUOUS_RACK")
-            if entity == "servers":
-                df = self._serials(df)
         elif entity in ("server_cpus", "server_memory", "server_gpus", "server_storage"):
             known = self.servers().select("server_key").withColumn("_srv_ok", F.lit(True))
             df = _reject(df.join(known, "server_key", "left"), F.col("_srv_ok").isNull(), "server_key",
@@ -423,17 +418,8 @@ class Load:
                          "parent_key", "UNKNOWN_PARENT")
         elif entity == "hypervisors":
             df = self._one_hypervisor_per_server(df)
-        if "source_native_id" in df.columns:
-            df = _first_holder_keeps(df, "source_native_id", KEYS[entity])
         return df.drop(*[c for c in df.columns if c.startswith("_")])
 
-    def _serials(self, df: DataFrame) -> DataFrame:
-        """Reject valid rows whose serial number an earlier holder (snapshot first) already has."""
-        holders = self.serial_holders(df)
-        joined = df.join(holders, "serial_number", "left")
-        return _reject(joined, F.col("_holder").isNotNull() & (F.col("_holder") != F.col("server_key")),
-                       "serial_number", "DATABASE_REJECTED").drop("_holder")
-
     def serial_holders(self, df: DataFrame) -> DataFrame:
         current = (self.est.dc_servers.select(F.trim("serial_number").alias("serial_number"), "server_key")
                    .filter(F.col("serial_number").isNotNull() & (F.col("serial_number") != ""))
@@ -457,7 +443,10 @@ class Load:
                    .select("server_key", F.struct(F.lit(0).alias("rank"), F.lit(None).cast("timestamp").alias("at"),
                                                   F.lit("").alias("path"), F.lit(0).alias("row"),
                                                   F.col("hypervisor_key").alias("key")).alias("h")))
-        claims = df.filter(F.col("error_code").isNull()).select(
+        valid = df.filter(F.col("error_code").isNull())
+        before = self.earlier("hypervisors")
+        valid = valid if before is None else valid.select(*before.columns).unionByName(before)
+        claims = valid.select(
             "server_key", F.struct(F.lit(1).alias("rank"), F.col("received_at").alias("at"), F.col("path").alias("path"),
                                    F.col("row_number").alias("row"), F.col("hypervisor_key").alias("key")).alias("h"))
         first = (current.unionByName(claims).groupBy("server_key").agg(F.min("h").alias("_f"))
@@ -472,7 +461,7 @@ class Load:
         """Every data row of an accepted file: its entity, file and error (NULL = applied)."""
         out = None
         for entity in SPECS:
-            t = self.typed(entity).select("file_id", "row_number", "message_id", F.lit(entity).alias("entity_type"),
+            t = self.checked(entity).select("file_id", "row_number", "message_id", F.lit(entity).alias("entity_type"),
                                           "error_field", "error_code")
             out = t if out is None else out.unionByName(t)
         return out
@@ -497,12 +486,6 @@ def _load(spark: SparkSession, root) -> Load:
 # ---------------------------------------------------------------- jobs
 
 
-def inventory_file_load(spark: SparkSession, root) -> DataFrame:
-    """One verdict per landed inventory file: entity, checksum, outcome, error and rows received."""
-    files = _load(spark, root).files
-    return files.select("file_id", "path", "entity_type", "sha256", "outcome", "error_code", "rows_received")
-
-
 def inventory_file_dedupe(spark: SparkSession, root) -> DataFrame:
     """Per recognised inventory file: checksum, whether an earlier copy exists and the first copy."""
     files = _load(spark, root).files.filter(F.col("entity_type").isNotNull())
@@ -603,10 +586,7 @@ def vm_upsert(spark: SparkSession, root) -> DataFrame:
 def serial_uniqueness_check(spark: SparkSession, root) -> DataFrame:
     """Server rows refused because another server already holds their serial number."""
     load = _load(spark, root)
-    base = typed_rows(load.rows, "servers")
-    matches = load.rack_matches().select("site_key", "rack_key", "_matches")
-    base = _reject(base.join(matches, ["site_key", "rack_key"], "left"),
-                   F.col("rack_key").isNotNull() & (F.col("_matches") > 1), "rack_key", "AMBIGUOUS_RACK")
+    base = load.checked("servers")
     holders = load.serial_holders(base)
     rows = base.filter(F.col("error_code").isNull()).join(holders, "serial_number", "inner")
     return rows.filter(F.col("_holder") != F.col("server_key")).select(
@@ -653,28 +633,3 @@ def gpu_address_check(spark: SparkSession, root) -> DataFrame:
 def inventory_row_errors(spark: SparkSession, root) -> DataFrame:
     """Rows of accepted inventory files that failed typing, rules or parents, with field and code."""
     return _load(spark, root).row_outcomes().filter(F.col("error_code").isNotNull())
-
-
-def write_inventory_load(spark: SparkSession, root, out: str) -> DataFrame:
-    """Run the load and write its outputs under ``out``; returns the file-run records.
-
-    Written: one folder per merged snapshot, ``row_errors`` (rejected rows
-    with field and code), ``processed_messages`` (the ledger of applied row
-    ids), ``quarantine`` (rejected and duplicate files with their error) and
-    ``file_runs``.  Everything is derived from the landed files and the
-    snapshots, so a rerun over the same files writes the same rows.
-    """
-    load = _load(spark, root)
-    snapshots = {"owners": load.owners(), "sites": load.sites(), "rooms": load.rooms(),
-                 "rows": load.data_center_rows(), "racks": load.racks(), "servers": load.servers(),
-                 "network_devices": load.devices(), "hypervisors": load.hypervisors(), "virtual_machines": load.vms()}
-    for name, df in snapshots.items():
-        df.write.mode("errorifexists").parquet(f"{out}/snapshots/{name}")
-    outcomes = load.row_outcomes()
-    outcomes.filter(F.col("error_code").isNotNull()).write.mode("errorifexists").parquet(f"{out}/row_errors")
-    outcomes.filter(F.col("error_code").isNull()).select("message_id", "file_id", "entity_type").write.mode(
-        "overwrite").parquet(f"{out}/processed_messages")
-    (load.files.filter(F.col("outcome") != "accepted").select("file_id", "path", "outcome", "error_code", "sha256")
-     .write.mode("errorifexists").parquet(f"{out}/quarantine"))
-    load.file_runs().write.mode("errorifexists").parquet(f"{out}/file_runs")
-    return spark.read.parquet(f"{out}/file_runs")

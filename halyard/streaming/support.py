@@ -139,13 +139,25 @@ def all_batches(spark: SparkSession, base: str, schema: StructType | None = None
     return rows.drop("batch_id")
 
 
-def batch_before(spark: SparkSession, base: str, batch_id: int, schema: StructType) -> DataFrame:
-    """The rows of the batch just before ``batch_id``, read from its own folder alone (for versioned state)."""
+def last_batch(spark: SparkSession, base: str) -> int:
+    """The number of the newest committed batch, -1 before any."""
+    if not exists(spark, f"{base}/_commits"):
+        return -1
+    path, fs = _fs(spark, f"{base}/_commits")
+    return max((int(f.getPath().getName().split("=")[1]) for f in fs.listStatus(path) if "=" in f.getPath().getName()), default=-1)
+
+
+def batch_before(spark: SparkSession, base: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
+    """The rows of the batch just before ``batch_id``, read from its own folder alone (for versioned state).
+
+    Before the first batch there are none, for which ``schema`` is needed.
+    """
     before = f"batch_id={int(batch_id) - 1}"
     if not exists(spark, f"{base}/_commits/{before}"):
         return spark.createDataFrame([], schema)
     attempt = spark.read.parquet(f"{base}/_commits/{before}").agg(F.max("attempt")).first()[0]
-    return spark.read.schema(schema).parquet(f"{base}/{before}/attempt={attempt}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{base}/{before}/attempt={attempt}")
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str) -> None:

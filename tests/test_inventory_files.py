@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from halyard.plans import inventory_files as load
+from halyard.plans import inventory_store
 from halyard.sources.landed import TEMPLATES
 from halyard.sources.tables import Estate
 
@@ -65,7 +66,7 @@ def test_verdicts_match_direct_reading(spark, folder):
     files = pq.read_table(f"{root}/landed_files.parquet").to_pylist()
     expected = expected_verdicts(files)
     got = {r.file_id: (r.entity_type, r.sha256, r.outcome, r.error_code, r.rows_received)
-           for r in load.inventory_file_load(spark, root).collect()}
+           for r in inventory_store.inventory_file_load(spark, root).collect()}
     assert got == expected
 
 
@@ -149,18 +150,48 @@ def test_gpu_addresses_are_followed_across_batches():
     assert found == [[1, 0], [4, 1]]
 
 
-def test_source_native_id_is_kept_by_its_first_key(spark, sf_small):
+def test_a_stopped_load_goes_on_where_it_stopped(spark, sf_small, tmp_path, monkeypatch):
     t0 = dt.datetime(2026, 6, 1)
-    header = TEMPLATES["hypervisors"] + "\n"
-    servers = [r.server_key for r in spark.read.parquet(f"{sf_small}/dc_servers.parquet").limit(3).collect()]
-    # Made-up hypervisor rows: two keys claim the same source id; the first keeps it.
-    body = (f"hv-new-a,{servers[0]},kvm,1,,active,SRC-1\n"
-            f"hv-new-b,{servers[1]},kvm,1,,active,SRC-1\n"
-            f"hv-new-a,{servers[0]},kvm,2,,active,SRC-1\n")
-    est = _estate(spark, sf_small, [(1, "inventory/incoming/hypervisors_1.csv", t0, 0, header + body)])
-    rows = {(r.row_number, r.hypervisor_key): r.error_code for r in load.Load(est).typed("hypervisors").collect()}
-    assert rows[(2, "hv-new-a")] is None and rows[(4, "hv-new-a")] is None
-    assert rows[(3, "hv-new-b")] == "DATABASE_REJECTED"
+    site = spark.read.parquet(f"{sf_small}/dc_sites.parquet").first().site_key
+    # Made-up files: two of the first load, then one that renames a room, copies a file and adds an owner without a name.
+    owners, rooms = (TEMPLATES[name] + "\n" for name in ("owners", "rooms"))
+    first = [(1, "inventory/incoming/owners_1.csv", t0, 0, owners + "o-1,One,team,\no-2,Two,team,\n"),
+             (2, "inventory/incoming/rooms_1.csv", t0, 0, rooms + f"{site},room-x,Old,1,active\nnowhere,room-y,Lost,1,active\n")]
+    later = [(3, "inventory/incoming/rooms_2.csv", t0 + dt.timedelta(days=1), 0, rooms + f"{site},room-x,New,1,active\n"),
+             (4, "inventory/incoming/owners_2.csv", t0 + dt.timedelta(days=1), 0, first[0][4]),
+             (5, "inventory/incoming/owners_3.csv", t0 + dt.timedelta(days=1), 0, owners + "o-2,,team,\no-3,Three,team,\n")]
+    home, written, write = str(tmp_path / "store"), [], inventory_store.write_batch
+
+    def stopping(df, base, number):
+        if len(written) == 9:
+            raise KeyboardInterrupt
+        written.append((base, number))
+        write(df, base, number)
+
+    monkeypatch.setattr(inventory_store, "write_batch", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        inventory_store.load_inventory(_estate(spark, sf_small, first), home)
+    assert any(base.endswith("/rows/rooms") for base, _ in written) and not any(base.endswith("/file_runs") for base, _ in written)
+    done = set(written)
+    written.append("no longer stopped")
+    inventory_store.load_inventory(_estate(spark, sf_small, first), home)
+    assert not done & set(written[len(done) + 1:])  # no step is done twice
+    inventory_store.load_inventory(_estate(spark, sf_small, first + later), home)
+    count = len(written)
+    inventory_store.load_inventory(_estate(spark, sf_small, first + later), home)
+    assert len(written) == count
+
+    stored = lambda name: inventory_store.all_batches(spark, f"{home}/{name}")
+    assert sorted((r.file_id, r.entity_type) for r in stored("processed_messages").collect()) == [
+        (1, "owners"), (1, "owners"), (2, "rooms"), (3, "rooms"), (5, "owners")]
+    assert sorted((r.file_id, r.row_number, r.error_code) for r in stored("row_errors").collect()) == [
+        (2, 3, "UNKNOWN_PARENT"), (5, 2, "REQUIRED")]
+    assert [(r.file_id, r.outcome) for r in stored("quarantine").collect()] == [(4, "duplicate")]
+    assert {r.file_id: r.status for r in stored("file_runs").collect()} == {
+        1: "completed", 2: "rejected", 3: "completed", 4: "duplicate", 5: "rejected"}
+    snapshot = lambda name: inventory_store.batch_before(spark, f"{home}/snapshots/{name}", 2)
+    assert [r.name for r in snapshot("rooms").filter("room_key = 'room-x'").collect()] == ["New"]
+    assert {r.owner_key: r.name for r in snapshot("owners").filter("owner_key like 'o-%'").collect()} == {"o-1": "One", "o-2": "Two", "o-3": "Three"}
 
 
 def test_rooms_and_rows_merge_parents_first(spark, sf_small):
