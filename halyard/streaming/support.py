@@ -51,7 +51,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 # Bumped whenever a stream's stored layout or rules change, so old state is never resumed.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def stream_home(spark: SparkSession, job: str, root: str) -> str:
@@ -111,53 +111,40 @@ def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str]
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{base}/batch_id={int(batch_id)}/attempt={attempt}")
-    commit = df.sparkSession.createDataFrame([(attempt,)], "attempt string")
-    commit.coalesce(1).write.mode("append").parquet(f"{base}/_commits/batch_id={int(batch_id)}")
+    path, fs = _fs(df.sparkSession, f"{base}/_commits/{int(batch_id)}/{attempt}")
+    fs.create(path, True).close()
 
 
-def committed(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame | None:
-    """Rows of every batch's latest committed attempt, with ``batch_id``; None before any commit."""
-    if not exists(spark, f"{base}/_commits"):
-        return None
-    commits = spark.read.parquet(f"{base}/_commits")
-    latest = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    if schema is not None:
-        full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
-        rows = spark.read.schema(full).parquet(base)
-    else:
-        rows = spark.read.parquet(base)
-    return rows.join(latest, ["batch_id", "attempt"], "inner").drop("attempt")
-
-
-def all_batches(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
-    """Rows of every committed batch."""
-    rows = committed(spark, base, schema)
-    if rows is None:
-        if schema is None:
-            raise FileNotFoundError(base)
-        return spark.createDataFrame([], schema)
-    return rows.drop("batch_id")
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    p, fs = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def last_batch(spark: SparkSession, base: str) -> int:
     """The number of the newest committed batch, -1 before any."""
-    if not exists(spark, f"{base}/_commits"):
-        return -1
-    path, fs = _fs(spark, f"{base}/_commits")
-    return max((int(f.getPath().getName().split("=")[1]) for f in fs.listStatus(path) if "=" in f.getPath().getName()), default=-1)
+    return max(map(int, _children(spark, f"{base}/_commits")), default=-1)
 
 
-def batch_before(spark: SparkSession, base: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
-    """The rows of the batch just before ``batch_id``, read from its own folder alone (for versioned state).
+def _committed_folder(spark: SparkSession, base: str, batch_id: int) -> str:
+    return f"{base}/batch_id={batch_id}/attempt={max(_children(spark, f'{base}/_commits/{batch_id}'))}"
 
-    Before the first batch there are none, for which ``schema`` is needed.
-    """
-    before = f"batch_id={int(batch_id) - 1}"
-    if not exists(spark, f"{base}/_commits/{before}"):
+
+def all_batches(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of every batch's latest committed attempt; before the first batch there are none, for which ``schema`` is needed."""
+    folders = [_committed_folder(spark, base, n) for n in sorted(map(int, _children(spark, f"{base}/_commits")))]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    reader = spark.read.option("basePath", base)
+    return (reader if schema is None else reader.schema(schema)).parquet(*folders).drop("batch_id", "attempt")
+
+
+def batch_before(spark: SparkSession, base: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
+    """The rows of the batch just before ``batch_id``, read from its own folder alone (for versioned state)."""
+    if not exists(spark, f"{base}/_commits/{batch_id - 1}"):
         return spark.createDataFrame([], schema)
-    attempt = spark.read.parquet(f"{base}/_commits/{before}").agg(F.max("attempt")).first()[0]
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{base}/{before}/attempt={attempt}")
+    return reader.parquet(_committed_folder(spark, base, batch_id - 1))
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
