@@ -17,9 +17,12 @@ from halyard.session import ensure_checkpoint_dir
 
 
 def reachability(edges: DataFrame, max_depth: int = 8, source: str = "source_key",
-                 target: str = "target_key") -> DataFrame:
+                 target: str = "target_key", origins: DataFrame | None = None) -> DataFrame:
     """``(origin, node, hops)`` for every node reachable from an edge source within ``max_depth``.
 
+    ``origins`` (one column) names the nodes to start from, so that only their
+    pairs are built; without it the walk starts from every source.  With
+    ``source`` and ``target`` swapped it leads upstream.
     ``hops`` is the length of the shortest directed path.  A node reaching
     itself through a cycle is kept with the cycle's length.  Only each
     round's new pairs are written; the result is the union of the rounds.
@@ -28,8 +31,8 @@ def reachability(edges: DataFrame, max_depth: int = 8, source: str = "source_key
     ensure_checkpoint_dir(spark)
     step = (edges.select(F.col(source).alias("node"), F.col(target).alias("next"))
             .filter(F.col("node").isNotNull() & F.col("next").isNotNull()).distinct().checkpoint())
-    frontier = step.select(F.col("node").alias("origin"), F.col("next").alias("node"),
-                           F.lit(1).alias("hops")).checkpoint()
+    first = step if origins is None else step.join(origins.toDF("node"), "node", "left_semi")
+    frontier = first.select(F.col("node").alias("origin"), F.col("next").alias("node"), F.lit(1).alias("hops")).checkpoint()
     rounds = [frontier]
     for depth in range(2, max_depth + 1):
         seen = rounds[0].select("origin", "node")

@@ -325,3 +325,30 @@ def mesh_gaps(spark: SparkSession, root, carriers: int = 2) -> DataFrame:
     return (pairs.join(served, ["site_a", "site_b"], "left")
             .withColumn("carriers", F.coalesce("carriers", F.lit(0)).cast("long"))
             .filter(F.col("carriers") < carriers))
+
+
+# ---------------------------------------------------------------- single points of failure
+
+
+def switch_failure_impact(spark: SparkSession, root) -> DataFrame:
+    """For each access switch: the servers, VMs, pods and whole applications that only it connects."""
+    est = estate(spark, root)
+    servers = est.dc_servers.select("server_id").distinct()
+    attached = (est.net_links.filter((F.col("scope") == "server_access") & F.col("source_device_key").isNotNull())
+                .select(F.col("source_device_key").alias("switch_key"), "server_id", F.col("status").isin("up", "degraded").alias("works"))
+                .join(servers, "server_id", "left_semi"))
+    only_switch = (attached.filter("works").groupBy("server_id").agg(F.min("switch_key").alias("switch_key"), F.max("switch_key").alias("_other"))
+                   .filter("switch_key = _other").drop("_other"))
+    vms = est.dc_vms.select("vm_id", "server_id").join(only_switch, "server_id").select("vm_id", "switch_key")
+    pods = (est.k8s_pods.filter(F.col("phase") == "Running").select("pod_uid", "node_server_id", "node_vm_id")
+            .join(only_switch.toDF("node_server_id", "_by_server"), "node_server_id", "left")
+            .join(vms.toDF("node_vm_id", "_by_vm"), "node_vm_id", "left")
+            .select("pod_uid", F.coalesce("_by_server", "_by_vm").alias("switch_key")))
+    serves = workload_edges_frame(est).filter("relationship_type = 'serves'").select(F.col("source_key").alias("pod_uid"), "target_key")
+    lost = (serves.join(pods, "pod_uid").groupBy("target_key")
+            .agg(F.min("switch_key").alias("switch_key"), F.max("switch_key").alias("_other"), F.count_if(F.col("switch_key").isNull()).alias("_safe"))
+            .filter("switch_key = _other and _safe = 0"))
+    result = attached.groupBy("switch_key").agg(F.count_distinct("server_id").alias("attached_servers"))
+    for name, rows in (("isolated_servers", only_switch), ("isolated_vms", vms), ("isolated_pods", pods), ("applications_lost", lost)):
+        result = result.join(rows.groupBy("switch_key").agg(F.count(F.lit(1)).alias(name)), "switch_key", "left").fillna(0, [name])
+    return result
