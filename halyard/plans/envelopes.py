@@ -167,13 +167,6 @@ def vm_state_refresh(spark: SparkSession, root) -> DataFrame:
         "uptime_pct", "last_seen_at")
 
 
-def write_vm_snapshot(spark: SparkSession, root, target: str) -> DataFrame:
-    """Write the refreshed VM snapshot to ``target`` (a new folder, never the one read)."""
-    est = estate(spark, root)
-    refresh_vms(est.dc_vms, vm_samples(est)).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
 def latest_vm_metrics(spark: SparkSession, root, period=DEFAULT_PERIOD) -> DataFrame:
     """The newest sample per VM within the period, with its host and the host's site."""
     est = estate(spark, root)

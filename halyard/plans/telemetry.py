@@ -286,18 +286,6 @@ def metrics_retention(spark: SparkSession, root, as_of=DEFAULT_AS_OF, days: int
     return stored_samples(estate(spark, root)).filter(F.col("observed_at") >= bound)
 
 
-def write_retained_metrics(spark: SparkSession, root, target: str, as_of=DEFAULT_AS_OF,
-                           days: int = 30) -> DataFrame:
-    """Rewrite the metrics table without expired samples, partitioned by day.
-
-    The new table goes to ``target``, never over the folder being read.
-    """
-    kept = metrics_retention(spark, root, as_of, days).withColumn(
-        "observed_date", F.to_date("observed_at"))
-    kept.write.mode("errorifexists").partitionBy("observed_date").parquet(target)
-    return spark.read.parquet(target)
-
-
 def late_sample_report(spark: SparkSession, root, late_after_minutes: int = 10) -> DataFrame:
     """Per UTC day and source: late, redelivered and resent samples, and the worst delay.
 

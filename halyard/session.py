@@ -60,20 +60,20 @@ _LOCAL_ROOTS: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The folder given to ``setCheckpointDir`` comes first, then the setting
-    ``spark.checkpoint.dir``.  Only a local session without either gets a
-    private folder of its own, created once per application: on a cluster no
-    machine would see another's, so one has to be named there.
+    The setting ``spark.checkpoint.dir`` comes first, then the folder given to
+    ``setCheckpointDir``, which Spark makes anew for each application, so that
+    streams would not find their state again.  Only a local session without
+    either gets a private folder of its own, created once per application: on a
+    cluster no machine would see another's, so one has to be named there.
     """
     context = spark.sparkContext
-    configured = (context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
-                  or spark.conf.get("spark.checkpoint.dir", None))
+    configured = (context.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+                  or _LOCAL_ROOTS.get(context.applicationId) or context.getCheckpointDir())
     if configured:
         return configured.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    if context.applicationId not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="halyard-checkpoints-")
+    _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="halyard-checkpoints-")
     return _LOCAL_ROOTS[context.applicationId]
 
 

@@ -99,9 +99,11 @@ def sinks(**streams: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str] | None = None, csv: dict | None = None) -> None:
     """Write one micro-batch attempt to a new folder, then record it as committed.
 
+    Files are Parquet, or CSV with the options in ``csv``.
+
     A retried batch writes a new attempt beside the old one and commits it
     later; readers take each batch's latest committed attempt, so nothing is
     ever deleted and a half-written attempt is never read.
@@ -110,7 +112,8 @@ def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: list[str]
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{base}/batch_id={int(batch_id)}/attempt={attempt}")
+    folder = f"{base}/batch_id={int(batch_id)}/attempt={attempt}"
+    writer.parquet(folder) if csv is None else writer.options(**csv).csv(folder)
     path, fs = _fs(df.sparkSession, f"{base}/_commits/{int(batch_id)}/{attempt}")
     fs.create(path, True).close()
 
