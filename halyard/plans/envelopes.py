@@ -140,6 +140,18 @@ def refresh_vms(vms: DataFrame, samples: DataFrame) -> DataFrame:
             .drop("_cpu", "_mem", "_sto", "_up", "_avail", "_seen"))
 
 
+def readings_from(events: DataFrame) -> DataFrame:
+    """One row per event and numeric field of its payload; text, booleans and nested values give none."""
+    interface = payload_field("interface")
+    fields = F.from_json("payload", "map<string, variant>")
+    rows = events.select("raw_id", "topic", "asset_id", "site_id", "observed_at",
+                         F.when(F.schema_of_variant(interface) == "STRING", F.try_variant_get(interface, "$", "string")).alias("interface"),
+                         F.explode(fields).alias("metric_name", "_value"))
+    number = F.to_json("_value")
+    return (rows.withColumn("value", F.when(F.regexp_like(number, F.lit(_NUMBER)), number.cast("double")))
+            .filter("value is not null").drop("_value"))
+
+
 # ---------------------------------------------------------------- jobs
 
 

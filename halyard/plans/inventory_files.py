@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.functions.common import id_from_key
+from halyard.functions.common import id_from_key, scope_filter
 from halyard.operators.latest import newest_per_key
 from halyard.session import ensure_checkpoint_dir
 from halyard.sources.landed import TEMPLATES, inventory_files, inventory_rows
@@ -357,7 +357,7 @@ class Load:
                 .join(sites, F.col("site_key") == F.col("_known_site"), "left")
                 .withColumn("site_key", F.col("_known_site"))
                 .select("device_key", "hostname", "device_type", "role", "site_key", "rack_id",
-                        "management_address", "status"))
+                        "management_address", "status", "manufacturer", "model"))
 
     @_memo
     def hypervisors(self) -> DataFrame:
@@ -562,7 +562,17 @@ def hardware_upsert(spark: SparkSession, root) -> DataFrame:
 
 def network_device_upsert(spark: SparkSession, root) -> DataFrame:
     """Network devices from valid device rows, site and rack resolved."""
-    return _load(spark, root).devices()
+    return _load(spark, root).devices().drop("manufacturer", "model")
+
+
+def network_device_listing(spark: SparkSession, root, site_key: str | None = None) -> DataFrame:
+    """Racked network devices with the rack and site they stand in, ordered by site and host name."""
+    load = _load(spark, root)
+    racks = (load.est.dc_racks.select("rack_id", "site_id", F.col("name").alias("rack_name"))
+             .join(load.est.dc_sites.select("site_id", "site_key", F.col("name").alias("site_name")), "site_id", "left"))
+    rows = scope_filter(load.devices().drop("site_key").join(racks, "rack_id"), site_key=site_key)
+    return rows.select("device_key", "hostname", "site_key", "site_name", "rack_name", "device_type", "role", "manufacturer", "model",
+                       "management_address", "status").orderBy("site_name", "hostname", "device_key")
 
 
 def interface_upsert(spark: SparkSession, root) -> DataFrame:

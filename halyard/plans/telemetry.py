@@ -136,6 +136,30 @@ def latest_samples(est: Estate) -> DataFrame:
     return newest_per_key(stored_samples(est), ["server_key"], ["observed_at", "event_id"])
 
 
+# ---------------------------------------------------------------- summaries
+
+GRAINS = ("hour", "day")
+MEANS = {"cpu_mean": "cpu_utilization_percent", "memory_mean": "memory_utilization_percent", "disk_mean": "disk_utilization_percent",
+         "power_mean_watts": "power_consumption_watts"}
+PEAKS = {"cpu_max": "cpu_utilization_percent", "memory_max": "memory_utilization_percent", "packet_loss_max": "packet_loss_percent"}
+
+
+def summed_samples(samples: DataFrame, grain: str) -> DataFrame:
+    """Counts, sums and peaks per server and UTC ``grain``; such parts of a bucket can be added up."""
+    return samples.groupBy("server_key", F.date_trunc(grain, "observed_at").alias("bucket_start")).agg(
+        F.count(F.lit(1)).alias("samples"), F.count_if(~F.col("available")).alias("unavailable_samples"),
+        *[F.sum(c).alias(name) for name, c in MEANS.items()], *[F.max(c).alias(name) for name, c in PEAKS.items()])
+
+
+def merged_summaries(parts: DataFrame, grain: str) -> DataFrame:
+    """One row per bucket from all its parts, with means in place of sums."""
+    merged = parts.groupBy("server_key", "bucket_start").agg(
+        F.sum("samples").alias("samples"), F.sum("unavailable_samples").alias("unavailable_samples"),
+        *[(F.sum(name) / F.sum("samples")).alias(name) for name in MEANS], *[F.max(name).alias(name) for name in PEAKS])
+    return merged.select(F.lit(grain).alias("grain"), "server_key", "bucket_start", "samples", "cpu_mean", "cpu_max", "memory_mean",
+                         "memory_max", "disk_mean", "packet_loss_max", "power_mean_watts", "unavailable_samples")
+
+
 # ---------------------------------------------------------------- jobs
 
 
