@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.llm.similarity import Measure, similar_groups
+from halyard.llm.similarity import Measure, later_matches
 
 #: Lines of one document that an id has room for.
 LINE_ROOM = 2**31
@@ -28,16 +28,16 @@ def row_key(bits: int = 62) -> Column:
 def later_lines(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``key, removed``: the numbers (from 0) of each document's lines that repeat an earlier line.
 
-    Lines link when their sets of ``shingle``-word sequences are ``percent``
+    Lines match when their sets of ``shingle``-word sequences are ``percent``
     similar (a shorter line is one sequence); case (A-Z) and spacing don't
-    matter.  Of each group of linked lines the first stays, by ``doc_id`` and
-    then by place in the text.  Lines without words never go.  ``key`` is the
+    matter.  A line goes if one before it matches, by ``doc_id`` and then by place
+    in the text.  Lines without words never go.  ``key`` is the
     document's ``row_key`` of ``KEY_BITS`` bits.
     """
     room = F.lit(LINE_ROOM).cast("decimal(10,0)")
     lines = (docs.select(row_key(KEY_BITS).alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
              .select((F.col("key") * room + F.col("line")).cast("decimal(38,0)").alias("id"), "text"))
-    later = similar_groups(lines, Measure(shingle, percent, fold_case=True)).filter("id != component").select("id").distinct()
+    later = later_matches(lines, Measure(shingle, percent, fold_case=True))
     number = F.pmod("id", room)
     return (later.select(((F.col("id") - number) / room).cast("decimal(38,0)").alias("key"), number.cast("int").alias("line"))
             .groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("removed")))

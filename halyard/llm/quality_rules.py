@@ -1,8 +1,8 @@
 """Quality rules, with the frequency of lines across documents as the verdict.
 
 A line that many different documents of one host carry is page furniture, not
-content.  Normalised lines are hashed, distinct texts are counted per host and
-line, lines that reach the limit are marked for removal, and a document that loses
+content.  Normalised lines are hashed, documents are counted per host and line,
+lines that reach the limit are marked for removal, and a document that loses
 most of its words with them is rejected.
 """
 
@@ -93,12 +93,13 @@ def measure_texts(docs: DataFrame, keep: list[str]) -> DataFrame:
     return kept.mapInArrow(measure, f"{fields}, {MEASURES}")
 
 
-def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: int = 20, min_kept_share: float = 0.5) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: int = 20, min_kept_share: float = 0.5,
+                        copies_count_once: bool = False) -> DataFrame:
     """Measures and verdict per input row, with the lines to remove.
 
-    A line is common when at least ``min_documents`` distinct texts of its host
-    carry it, however large the host; exact copies count once, so copying a
-    document doesn't condemn its lines.
+    A line is common when at least ``min_documents`` documents of its host carry
+    it, however large the host.  With ``copies_count_once`` exact copies are one
+    document, so that copying a document doesn't condemn its lines.
     ``common_lines`` holds the numbers (from 0) of the lines to remove and
     ``n_common_words`` their words.  A document is kept when the base rules
     pass and at least ``min_kept_share`` of its words are left.  Null texts
@@ -109,9 +110,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", min_documents: in
                         F.coalesce("text", F.lit("")).alias("text"))
     measured = measure_texts(named, ["doc_id", "host", "text_key"]).checkpoint()
     page = ["host", "text_key"]
-    pages = measured.groupBy(*page).agg(F.first(F.arrays_zip("line_numbers", "line_hashes", "line_words")).alias("lines"))
-    carried = pages.select("host", F.explode(F.array_distinct(F.col("lines.line_hashes"))).alias("line"))
-    common = (carried.groupBy("host", "line").agg(F.count(F.lit(1)).alias("carriers"))
+    pages = measured.groupBy(*page).agg(F.first(F.arrays_zip("line_numbers", "line_hashes", "line_words")).alias("lines"),
+                                           F.count(F.lit(1)).alias("copies"))
+    carried = pages.select("host", "copies", F.explode(F.array_distinct(F.col("lines.line_hashes"))).alias("line"))
+    common = (carried.groupBy("host", "line").agg(F.sum(F.lit(1) if copies_count_once else F.col("copies")).alias("carriers"))
               .filter(F.col("carriers") >= min_documents)
               .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
     losses = (pages.select(*page, F.explode("lines").alias("line"))

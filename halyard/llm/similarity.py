@@ -180,13 +180,8 @@ def _bounded(pairs: DataFrame, sets: DataFrame, measure: Measure) -> DataFrame:
                         & (F.col("size_b") - missing("b", "a") >= needed)).select("a", "b")
 
 
-def similar_groups(records: DataFrame, measure: Measure) -> DataFrame:
-    """``id, size, component`` per record: its set's size and the least id that links lead to.
-
-    ``records`` has ``id`` (one sortable value, not null) and ``text``.  Records that
-    share an id are one node, which links through any of its texts.  A record
-    without words has size 0 and links with nothing.
-    """
+def _links(records: DataFrame, measure: Measure) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Descriptions of all records, those of distinct sets, and links (``a > b``) that join all similar records."""
     ensure_checkpoint_dir(records.sparkSession)
     described = describe_sets(records, measure, shingle_frequencies(records, measure)).checkpoint()
     same = ["digest_a", "digest_b", "size"]
@@ -220,6 +215,39 @@ def similar_groups(records: DataFrame, measure: Measure) -> DataFrame:
     more = verify(_bounded(missed, sets, measure), records, measure)
 
     copies = described.filter("size > 0").join(firsts.withColumnRenamed("id", "first"), same).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    groups = connected_components(links.unionByName(more).unionByName(copies.filter("a != b")))
+    return described, sets, links.unionByName(more).unionByName(copies.filter("a != b"))
+
+
+def similar_groups(records: DataFrame, measure: Measure) -> DataFrame:
+    """``id, size, component`` per record: its set's size and the least id that links lead to.
+
+    ``records`` has ``id`` (one sortable value, not null) and ``text``.  Records that
+    share an id are one node, which links through any of its texts.  A record
+    without words has size 0 and links with nothing.
+    """
+    described, _, links = _links(records, measure)
+    groups = connected_components(links)
     return (described.join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select("id", "size", F.coalesce("component", "id").alias("component")))
+
+
+def later_matches(records: DataFrame, measure: Measure) -> DataFrame:
+    """The ``id`` of each record that is similar to one with a smaller id.
+
+    Nearly all of them have such a link already.  What is left are records that
+    only later ones led into their group; they are compared with the earlier
+    members that share a rare shingle.
+    """
+    _, sets, links = _links(records, measure)
+    links = links.checkpoint()
+    matched = links.select(F.col("a").alias("id")).distinct()
+    groups = connected_components(links).withColumnRenamed("node", "id").checkpoint()
+    unsettled = groups.filter("id != component").join(matched, "id", "left_anti").checkpoint()
+    members = (sets.select("id", "size", "prefix").join(groups, "id").join(unsettled.select("component").distinct(), "component", "left_semi")
+               .select("id", "size", "component", F.explode("prefix").alias("token")))
+    x, y = members.join(unsettled.select("id"), "id", "left_semi").alias("x"), members.alias("y")
+    needed = measure.least_overlap(F.col("x.size"), F.col("y.size"))
+    pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") == F.col("y.component"))
+                    & (F.col("y.id") < F.col("x.id")) & (F.least("x.size", "y.size") >= needed))
+             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    return matched.unionByName(verify(_bounded(pairs, sets, measure), records, measure).select(F.col("a").alias("id"))).distinct()

@@ -139,14 +139,28 @@ def test_near_duplicates(docs, texts):
 def test_later_lines(docs, texts):
     lines = {(k, i): shingles([w.lower() for w in line.encode().split()], 5)
              for k, t in texts.items() for i, line in enumerate((t or "").split("\n"))}
-    want = components(lines, 80)
+    order = sorted(lines)
+    later = {x for i, x in enumerate(order) if lines[x] and any(
+        100 * len(lines[x] & lines[y]) >= 80 * len(lines[x] | lines[y]) for y in order[:i])}
     cut = {r.row.doc_id: r for r in line_dedup.without_later_lines(docs).collect()}
     for k, t in texts.items():
-        gone = [i for (doc, i), first in want.items() if doc == k and first != (k, i)]
+        gone = [i for i in range(len((t or "").split("\n"))) if (k, i) in later]
         assert cut[k].removed == gone
         assert cut[k].text == (None if t is None else "\n".join(x for i, x in enumerate(t.split("\n")) if i not in gone))
 
 
+def test_a_line_stays_if_only_later_ones_match(spark):
+    # Made-up lines: the third resembles the first two, which differ too much from each other; the fifth resembles the second.
+    own = [f"w{i}" for i in range(104)]
+    one, two, five = ["x"] + own[6:], own[:-6] + ["y"], own[1:-6] + ["y"]
+    text = "\n".join(" ".join(x) for x in (one, two, own, ["other"] * 3, five))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    sets = [shingles(x, 5) for x in (one, two, own)]
+    similar = lambda a, b: len(a & b) / len(a | b) >= 0.9
+    assert not similar(sets[0], sets[1]) and similar(sets[0], sets[2]) and similar(sets[1], sets[2])
+    assert line_dedup.without_later_lines(docs, percent=90).first().removed == [2, 4]
+
+
 def test_words_of_a_regular_pattern_differ(spark):
     # Two made-up words of 1024 letters, each the other's mirror image; simple polynomial hashes take them for one.
     bits = [bin(k).count("1") % 2 for k in range(1024)]
@@ -188,9 +202,13 @@ def test_common_lines_are_judged_alike_in_large_hosts(spark):
     footer = " ".join(f"footer{i}" for i in range(40))
     body = lambda k, n: " ".join(f"w{k}x{i}" for i in range(n))
     rows = [(k, f"{body(k, 5)}\n{footer}" if k < 25 else body(k, 25), "host") for k in range(3000)] + [(k, body("copy", 25), "host") for k in range(3000, 3030)]
-    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in quality_rules.apply_quality_rules(docs).collect()}
+    once = quality_rules.apply_quality_rules(docs, copies_count_once=True).filter("doc_id >= 3000")
+    assert {r.kept for r in once.collect()} == {True}
     assert all(got[k].common_lines == [1] and not got[k].kept for k in range(25))
-    assert all(got[k].common_lines == [] and got[k].kept for k in range(25, 3030))
+    assert all(got[k].common_lines == [] and got[k].kept for k in range(25, 3000))
+    assert all(got[k].common_lines == [0] and not got[k].kept for k in range(3000, 3030))
 
 
 def test_languages_of_held_out_texts(spark):
