@@ -33,8 +33,8 @@ FREQUENCY_BITS = 18
 FREQUENCY_BLOCKS = 16
 LEAST_HASHES = 3
 SIGNATURE_WORDS = 8
-#: Up to so many ids (a few dozen MB) are sent to all tasks instead of shuffling every text.
-BROADCAST_IDS = 1_000_000
+#: Up to so many pairs of ids (a few dozen MB) are sent to all tasks instead of shuffling every text.
+BROADCAST_PAIRS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -143,12 +143,11 @@ def fixed_lists(rows: np.ndarray) -> pa.Array:
 
 def verify(pairs: DataFrame, records: DataFrame, measure: Measure) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts link, by intersecting their sorted sets."""
-    pairs = pairs.checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
-    small = ids.count() <= BROADCAST_IDS
-    texts = records.select("id", "text").join(F.broadcast(ids) if small else ids, "id", "left_semi")
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text")), "b")
+    pairs = pairs.select("a", "b").checkpoint()
+    small = pairs.count() <= BROADCAST_PAIRS
+    second = pairs.select("b").distinct()
+    both = (records.select(F.col("id").alias("a"), F.col("text").alias("text_a")).join(F.broadcast(pairs) if small else pairs, "a")
+            .join(records.select(F.col("id").alias("b"), "text").join(F.broadcast(second) if small else second, "b", "left_semi"), "b")
             .select("a", "b", "text_a", "text"))
     id_type = records.schema["id"].dataType.simpleString()
 
@@ -165,7 +164,7 @@ def verify(pairs: DataFrame, records: DataFrame, measure: Measure) -> DataFrame:
 
 
 def _bounded(pairs: DataFrame, sets: DataFrame, measure: Measure) -> DataFrame:
-    """Drop pairs whose sizes or signatures show that they can't link."""
+    """``a, b, gap`` of the pairs that can link by their sizes and signatures; ``gap`` shingles at least aren't shared."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"),
                                        F.col("signature").alias(f"signature_{side}")), side)
@@ -176,8 +175,30 @@ def _bounded(pairs: DataFrame, sets: DataFrame, measure: Measure) -> DataFrame:
         return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
     needed = measure.least_overlap(F.col("size_a"), F.col("size_b"))
-    return pairs.filter((F.least("size_a", "size_b") >= needed) & (F.col("size_a") - missing("a", "b") >= needed)
-                        & (F.col("size_b") - missing("b", "a") >= needed)).select("a", "b")
+    return (pairs.filter(F.least("size_a", "size_b") >= needed)
+            .select("a", "b", (F.col("size_a") - needed).alias("room_a"), (F.col("size_b") - needed).alias("room_b"),
+                    missing("a", "b").alias("only_a"), missing("b", "a").alias("only_b"))
+            .filter("only_a <= room_a and only_b <= room_b").select("a", "b", (F.col("only_a") + F.col("only_b")).alias("gap")))
+
+
+def _joining(pairs: DataFrame, links: DataFrame, records: DataFrame, measure: Measure) -> DataFrame:
+    """``links`` and as many links among ``pairs`` (``a, b, gap``) as join all components that ``pairs`` can join.
+
+    Two large components may have very many pairs between them.  The most
+    promising one is verified first, and the others only where it fails.
+    """
+    pairs = pairs.checkpoint()
+    for last in (False, True):
+        labels = connected_components(links).checkpoint()
+        for side in "ab":
+            pairs = (pairs.join(labels.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+                     .withColumn(f"in_{side}", F.coalesce(f"in_{side}", side)))
+        apart = pairs.filter("in_a != in_b")
+        best = apart if last else (apart.groupBy(F.least("in_a", "in_b"), F.greatest("in_a", "in_b"))
+                                   .agg(F.min(F.struct("gap", "a", "b")).alias("best")).select("best.*"))
+        links = links.unionByName(verify(best, records, measure)).checkpoint()
+        pairs = pairs.select("a", "b", "gap")
+    return links
 
 
 def _links(records: DataFrame, measure: Measure) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -212,10 +233,10 @@ def _links(records: DataFrame, measure: Measure) -> tuple[DataFrame, DataFrame,
     missed = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                      & (rest >= needed))
               .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
-    more = verify(_bounded(missed, sets, measure), records, measure)
+    links = _joining(_bounded(missed, sets, measure), links, records, measure)
 
     copies = described.filter("size > 0").join(firsts.withColumnRenamed("id", "first"), same).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    return described, sets, links.unionByName(more).unionByName(copies.filter("a != b"))
+    return described, sets, links.unionByName(copies.filter("a != b"))
 
 
 def similar_groups(records: DataFrame, measure: Measure) -> DataFrame:
@@ -244,7 +265,7 @@ def later_matches(records: DataFrame, measure: Measure) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("node", "id").checkpoint()
     unsettled = groups.filter("id != component").join(matched, "id", "left_anti").checkpoint()
     members = (sets.select("id", "size", "prefix").join(groups, "id").join(unsettled.select("component").distinct(), "component", "left_semi")
-               .select("id", "size", "component", F.explode("prefix").alias("token")))
+               .select("id", "size", "component", F.explode("prefix").alias("token")).checkpoint())
     x, y = members.join(unsettled.select("id"), "id", "left_semi").alias("x"), members.alias("y")
     needed = measure.least_overlap(F.col("x.size"), F.col("y.size"))
     pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") == F.col("y.component"))
