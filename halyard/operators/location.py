@@ -16,8 +16,8 @@ from halyard.functions.common import is_open_alert
 
 
 def site_keys(sites: DataFrame) -> DataFrame:
-    """``site_id -> site_key, site_name``; sites are a fixed, small table."""
-    return F.broadcast(sites.select("site_id", "site_key", F.col("name").alias("site_name")))
+    """``site_id -> site_key, site_name``; Spark broadcasts it where it is small."""
+    return sites.select("site_id", "site_key", F.col("name").alias("site_name"))
 
 
 def rack_location(sites: DataFrame, racks: DataFrame) -> DataFrame:

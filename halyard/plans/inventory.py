@@ -725,7 +725,7 @@ def application_inventory_frame(est: Estate) -> DataFrame:
                            "status", "owner_key", "service_key", "service_name", "updated_at",
                            "is_simulated", "components", F.explode("site_keys").alias("site_key"))
     rows = per_site.select("*", F.explode_outer("components").alias("c")).drop("components")
-    sites = F.broadcast(est.dc_sites.select("site_key", F.col("name").alias("site_name")))
+    sites = est.dc_sites.select("site_key", F.col("name").alias("site_name"))
     return rows.join(sites, "site_key", "left").select(
         "application_key", "site_key", "site_name", F.col("c.component_key").alias("component_key"),
         F.col("c.name").alias("component_name"), F.col("c.component_type").alias("component_type"),

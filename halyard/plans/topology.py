@@ -122,7 +122,7 @@ def workload_edges(spark: SparkSession, root) -> DataFrame:
 def edge_overview(spark: SparkSession, root) -> DataFrame:
     """All derived edges with their optional site and its name."""
     est = estate(spark, root)
-    names = F.broadcast(est.dc_sites.select("site_key", F.col("name").alias("site_name")))
+    names = est.dc_sites.select("site_key", F.col("name").alias("site_name"))
     return all_edges(est).join(names, "site_key", "left").select(
         "relationship_type", "source_key", "target_key", "status", "site_key", "site_name")
 
@@ -187,8 +187,8 @@ def site_physical_connectivity(spark: SparkSession, root) -> DataFrame:
 
 def backbone_frame(est: Estate) -> DataFrame:
     names = est.dc_sites.select("site_key", "name")
-    src = F.broadcast(names.select(F.col("site_key").alias("source_site_key"), F.col("name").alias("source_site")))
-    dst = F.broadcast(names.select(F.col("site_key").alias("target_site_key"), F.col("name").alias("target_site")))
+    src = names.select(F.col("site_key").alias("source_site_key"), F.col("name").alias("source_site"))
+    dst = names.select(F.col("site_key").alias("target_site_key"), F.col("name").alias("target_site"))
     links = est.net_links.filter(F.col("scope") == "inter_data_center").withColumnRenamed(
         "site_key", "source_site_key")
     return (links.join(src, "source_site_key", "left").join(dst, "target_site_key", "left")
