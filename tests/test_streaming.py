@@ -100,3 +100,16 @@ def test_streams_remember_keys_without_their_earlier_output(spark, tmp_path):
     land("2.parquet", (3, "a"), (4, "b"))
     jobs.run_audit(spark, read(), home)
     assert [r.asset_id for r in jobs.stored_ledger(spark, home).collect()] == ["body 4"]
+
+
+def test_streams_hold_a_small_part_of_a_micro_batch(spark, monkeypatch):
+    first_rows = support._first_rows
+
+    def watched(table, keys, order):
+        assert table.num_rows <= 10_000
+        return first_rows(table, keys, order)
+
+    monkeypatch.setattr(support, "_first_rows", watched)
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id div 2 as key", "id as place")
+    kept = support.once(rows, ["key"], ["place"])
+    assert kept.count() == 100_000 and kept.filter("place != 2 * key").isEmpty()
