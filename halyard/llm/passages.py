@@ -9,10 +9,11 @@ one anchor lie next to each other and form its *context*.
 
 Anchors are range-partitioned by their leading tokens with sampled splitters;
 ties go on to the whole head, the context, and the place, so even a passage
-that a third of all texts share is split over many buckets.  Each bucket sorts
-its part and compares neighbours, and what touches a bucket's edge is settled
-between buckets.  An anchor with a copy of its whole context is done.  Where
-only the heads agree, the contexts themselves are compared.
+that a third of all texts share is split over many ranges.  Each range is sorted
+and cut into buckets of bounded size.  Neighbours are compared within a bucket,
+and what touches its edge is settled between buckets.  An anchor with a copy of
+its whole context is done.  Where only the heads agree, the contexts themselves
+are compared.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ PLACE = ["doc_id", "text_key"]
 SUFFIX = "doc_id long, text_key int, start int, windows int, anchor int, token long, head long, context long"
 #: Contexts that share one head and are still compared in one task.
 CLASS_LIMIT = 50_000
+#: Sorted suffixes that are compared at once.
+BUCKET_ROWS = 250_000
+#: Contexts that are compared at once; the last class of one head among them is completed.
+CONTEXT_ROWS = 20_000
 
 Values = tuple[np.ndarray, np.ndarray]
 
@@ -101,20 +106,22 @@ def anchors(values: np.ndarray, offsets: np.ndarray, kind: Passages) -> dict[str
             "context": (context ^ hashing.mix((anchor - start).astype(np.uint64))).view(np.int64)}
 
 
-def multikey_order(keys: list[np.ndarray]) -> np.ndarray:
-    """Sort by several keys: what ties in one key, and only that, is sorted by the next."""
-    order = np.argsort(keys[0], kind="stable")
-    group = np.cumsum(np.r_[False, keys[0][order][1:] != keys[0][order][:-1]][:order.size])
-    for key in keys[1:]:
-        size = np.bincount(group) if group.size else group
-        tied = np.flatnonzero(size[group] > 1)
-        if not tied.size:
-            break
-        part = order[tied]
-        order[tied] = part[np.lexsort((key[part], group[tied]))]
-        ordered = key[order]
-        group = np.cumsum(np.r_[False, (group[1:] != group[:-1]) | (ordered[1:] != ordered[:-1])][:order.size])
-    return order
+def portions(batches: Iterator[pa.RecordBatch], rows: int, whole: str | None = None) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows; rows with one value of the sorted column ``whole`` stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows and sum(x.num_rows for x in held) >= rows:
+            cut = 0
+            if whole:
+                last = held[-1].column(whole)[-1].as_py()
+                cut = int(np.searchsorted(batch.column(whole).to_numpy(), last, "right"))
+            if cut < batch.num_rows:
+                yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+                held, batch = [], batch.slice(cut)
+        if batch.num_rows:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def compare_suffixes(suffixes: DataFrame, earlier_only: bool) -> DataFrame:
@@ -126,14 +133,8 @@ def compare_suffixes(suffixes: DataFrame, earlier_only: bool) -> DataFrame:
     """
     names = [x.split()[0] for x in SUFFIX.split(", ")]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [x for x in batches if x.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+    def compare(table: pa.Table, bucket: int) -> pa.RecordBatch:
         columns = {name: table.column(name).to_numpy() for name in names}
-        order = multikey_order([columns[x] for x in ("token", "head", "context", "doc_id", "start")])
-        columns = {name: x[order] for name, x in columns.items()}
         head, context, doc_id = columns["head"], columns["context"], columns["doc_id"]
         new_head = np.r_[True, head[1:] != head[:-1]]
         new = new_head | np.r_[True, context[1:] != context[:-1]]
@@ -150,11 +151,17 @@ def compare_suffixes(suffixes: DataFrame, earlier_only: bool) -> DataFrame:
         edge &= new | ~copied
         keep = copied | mixed | edge
         columns |= {"copied": copied, "mixed": mixed, "edge": edge, "run_size": np.where(new, size[run], 0),
-                    "bucket": np.full(head.size, TaskContext.get().partitionId(), np.int32)}
-        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns.values()], names=list(columns))
+                    "bucket": np.full(head.size, bucket)}
+        return pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns.values()], names=list(columns))
 
-    ranged = suffixes.repartitionByRange("token", "head", "context", "doc_id", "start")
-    found = ranged.mapInArrow(compare, f"{SUFFIX}, copied boolean, mixed boolean, edge boolean, run_size long, bucket int").checkpoint()
+    def compare_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, table in enumerate(portions(batches, BUCKET_ROWS)):
+            yield compare(table, first + number)
+
+    order = ["token", "head", "context", "doc_id", "start"]
+    ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = ranged.mapInArrow(compare_range, f"{SUFFIX}, copied boolean, mixed boolean, edge boolean, run_size long, bucket long").checkpoint()
     edges = (found.filter("edge").groupBy("head", "context")
              .agg(F.min("doc_id").alias("least_id"), F.sum("run_size").alias("n"), F.count_distinct("bucket").alias("buckets"))
              .filter("buckets > 1").select("head", "context", "least_id", "n"))
@@ -198,22 +205,19 @@ def repeated_spans(docs: DataFrame, kind: Passages, compare_contexts: Callable[[
     contexts = docs.join(wanted, PLACE).mapInArrow(_cutter(kind), CONTEXT)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = [x for x in batches if x.num_rows]
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches).sort_by("head")
-        repeats = compare_contexts(table)
-        context, window = ragged(table.column("windows").to_numpy())
-        context, window = context[repeats], window[repeats]
-        new = np.r_[True, (context[1:] != context[:-1]) | (window[1:] != window[:-1] + 1)][:context.size]
-        first = np.flatnonzero(new)
-        last = np.r_[first[1:], context.size][:first.size] - 1
-        start = table.column("start").to_numpy()[context[first]].astype(np.int64)
-        own = table.select(PLACE).take(pa.array(context[first])).combine_chunks()
-        spans = (start + window[first] << 32) + start + window[last] + kind.length
-        yield from pa.table({"doc_id": own["doc_id"], "text_key": own["text_key"], "span": pa.array(spans)}).to_batches()
-
-    settled = contexts.filter("!crowded").repartition("head").mapInArrow(settle, "doc_id long, text_key int, span long")
+        for table in portions(batches, CONTEXT_ROWS, "head"):
+            repeats = compare_contexts(table)
+            context, window = ragged(table.column("windows").to_numpy())
+            context, window = context[repeats], window[repeats]
+            new = np.r_[True, (context[1:] != context[:-1]) | (window[1:] != window[:-1] + 1)][:context.size]
+            first = np.flatnonzero(new)
+            last = np.r_[first[1:], context.size][:first.size] - 1
+            start = table.column("start").to_numpy()[context[first]].astype(np.int64)
+            own = table.select(PLACE).take(pa.array(context[first])).combine_chunks()
+            spans = (start + window[first] << 32) + start + window[last] + kind.length
+            yield from pa.table({"doc_id": own["doc_id"], "text_key": own["text_key"], "span": pa.array(spans)}).to_batches()
+
+    settled = contexts.filter("!crowded").repartition("head").sortWithinPartitions("head").mapInArrow(settle, "doc_id long, text_key int, span long")
     spans = whole.unionByName(settled)
     if not crowded.isEmpty():
         # Too many contexts for one task: their windows are compared one by one, like anchors.

@@ -29,13 +29,16 @@ def repeated_strings(docs: DataFrame, length: int = 200, **limits: int) -> DataF
     occurrence may lie in the same document and may overlap.  A null text is empty.
     """
 
-    def compare(contexts: pa.Table) -> np.ndarray:
+    def window_hashes(contexts: pa.RecordBatch) -> np.ndarray:
         data = np.frombuffer(b"".join(contexts.column("content").to_pylist()), np.uint8)
         windows = contexts.column("windows").to_numpy().astype(np.int64)
         sizes = windows - 1 + length
         context, window = ragged(windows)
         begin = (np.cumsum(sizes) - sizes)[context] + window
-        hashes = hashing.stretch_hashes(prefix_sums(data), begin, begin + length)
+        return hashing.stretch_hashes(prefix_sums(data), begin, begin + length)
+
+    def compare(contexts: pa.Table) -> np.ndarray:
+        hashes = np.concatenate([window_hashes(x) for x in contexts.to_batches(max_chunksize=4096)])
         _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
         return count[which] > 1
 

@@ -6,10 +6,11 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from halyard.llm import (chat_format, exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, quality_rules,
-                         substring_dedup, suffix_dedup)
+from halyard.llm import (chat_format, exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, passages,
+                         quality_rules, substring_dedup, suffix_dedup)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, kept string, component string"
 
@@ -111,6 +112,37 @@ def test_repeated_strings(docs, texts, class_limit):
         assert got[k][1:] == (len(b), sum(gone), spans, hashlib.sha256(left).hexdigest())
 
 
+def test_portions_are_small_and_keep_classes_whole():
+    heads = pa.array([k // 5 for k in range(1000)])
+    batches = pa.table({"head": heads}).to_batches(max_chunksize=7)
+    taken = []
+    source = (taken.append(x) or x for x in batches)
+    parts = passages.portions(source, 20, "head")
+    first = next(parts)
+    assert first.num_rows <= 32 and len(taken) <= 5
+    parts = [first, *parts]
+    assert pa.concat_tables(parts).column("head").to_pylist() == heads.to_pylist()
+    assert max(x.num_rows for x in parts) <= 32
+    assert all(a.column("head")[-1] != b.column("head")[0] for a, b in zip(parts, parts[1:]))
+
+
+def test_repeats_are_found_across_portions(spark, docs, monkeypatch):
+    def digests():
+        return [sorted(module.removal_digests(marked).collect(), key=str) for module, marked in (
+            (suffix_dedup, suffix_dedup.repeated_strings(docs, 40)), (substring_dedup, substring_dedup.repeated_passages(docs, 6)))]
+
+    at_once = digests()
+    monkeypatch.setattr(passages, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(passages, "CONTEXT_ROWS", 20)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        assert digests() == at_once
+    finally:
+        spark.conf.set(size, before)
+
+
 @pytest.mark.parametrize("class_limit", [50_000, 1])
 def test_repeated_passages(docs, texts, class_limit):
     length, first = 6, {}
