@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from halyard.llm import (chat_format, exact_dedup, jaccard_join, language_id, line_dedup, mixing, packing, passages,
-                         quality_rules, substring_dedup, suffix_dedup)
+                         quality_rules, similarity, substring_dedup, suffix_dedup)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, kept string, component string"
 
@@ -168,6 +168,27 @@ def test_near_duplicates(docs, texts):
     assert got == {k: (len(s), want[k]) for k, s in sets.items()}
 
 
+def test_texts_that_share_too_few_rare_shingles_are_not_compared_again(spark, monkeypatch):
+    # Made-up texts: two that link, and pairs that are nearly similar enough but differ in most of their rare words.
+    compared = []
+
+    def watched(pairs, records, measure):
+        compared.append({(r.a, r.b) for r in pairs.collect()})
+        return verify(pairs, records, measure)
+
+    verify = similarity.verify
+    monkeypatch.setattr(similarity, "verify", watched)
+    some = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [some("linked", 300), some("linked", 301)]
+    for k in range(6):
+        rows += [f"{some('all', 450)} {some(f'both{k}', 8)} {some(f'{side}{k}', 32)}" for side in "ab"]
+        rows += [some(f"{side}{k}", 32) for side in "ab"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs, 3, 90).collect()}
+    assert got == {k: 0 if k < 2 else k for k in range(len(rows))}
+    assert len(compared) == 2 and not compared[1]
+
+
 def test_later_lines(docs, texts):
     lines = {(k, i): shingles([w.lower() for w in line.encode().split()], 5)
              for k, t in texts.items() for i, line in enumerate((t or "").split("\n"))}
