@@ -189,6 +189,33 @@ def test_texts_that_share_too_few_rare_shingles_are_not_compared_again(spark, mo
     assert len(compared) == 2 and not compared[1]
 
 
+def test_large_groups_are_compared_by_way_of_their_centre(spark, monkeypatch):
+    # Made-up near copies: some link with the first text, some only with each other, and most with none.
+    draw = random.Random(8)
+    base = [f"base{i}" for i in range(150)]
+
+    def edited(words, n):
+        places = draw.sample(range(len(words)), n)
+        return [f"new{draw.random()}" if i in places else w for i, w in enumerate(words)]
+
+    far = edited(base, 7)
+    rows = [edited(base, draw.randint(1, 7)) for _ in range(90)] + [edited(far, draw.randint(1, 3)) for _ in range(20)]
+    draw.shuffle(rows)
+    rows = [" ".join(x) for x in (base, *rows)]
+    near = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    sets = {k: shingles(words(t), 3) for k, t in enumerate(rows)}
+    want = components(sets, 90)
+    later = [k for k in sets if any(100 * len(sets[k] & sets[j]) >= 90 * len(sets[k] | sets[j]) for j in range(k))]
+    records = near.withColumnRenamed("doc_id", "id")
+    compared = []
+    verify = similarity.verify
+    monkeypatch.setattr(similarity, "verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    monkeypatch.setattr(similarity, "CROWD", 5)
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(near, 3, 90).collect()} == want
+    assert sorted(r.id for r in similarity.later_matches(records, similarity.Measure(3, 90)).collect()) == later
+    assert max(compared) < 5 * len(rows)
+
+
 def test_later_lines(docs, texts):
     lines = {(k, i): shingles([w.lower() for w in line.encode().split()], 5)
              for k, t in texts.items() for i, line in enumerate((t or "").split("\n"))}
